@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiprisk.session import shared_root
+
 # Largest lookup (rows) shipped to every executor; beyond it the join shuffles
 # and adaptive execution splits skewed partitions of the large side.
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -32,14 +34,20 @@ def with_positions(df: DataFrame, order_cols: list[str], position_col: str = "po
 
     Rows are range-partitioned and sorted on the order, each partition numbers
     its rows, and a small table of per-partition counts gives every partition
-    its offset. No step gathers the rows into one task, and the result does not
-    depend on how ``df`` was partitioned. Rows equal in ``order_cols`` are
-    interchangeable, so their relative positions may vary between runs.
+    its offset. The numbered rows are checkpointed to the shared checkpoint
+    folder, so the counts and the rows come from one materialised layout even
+    if a task is retried. No step gathers the rows into one task, and the
+    result does not depend on how ``df`` was partitioned. Rows equal in
+    ``order_cols`` are interchangeable, so their relative positions may vary
+    between runs.
     """
-    n = num_partitions or df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    shared_root(spark)
+    n = num_partitions or spark.sparkContext.defaultParallelism
     ranged = (df.repartitionByRange(n, *order_cols)
                 .sortWithinPartitions(*order_cols)
-                .withColumn("_rid", F.monotonically_increasing_id()))
+                .withColumn("_rid", F.monotonically_increasing_id())
+                .checkpoint(eager=True))
     ranged = (ranged.withColumn("_pid", F.shiftright("_rid", 33))
                     .withColumn("_local", F.col("_rid").bitwiseAND(F.lit((1 << 33) - 1))))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

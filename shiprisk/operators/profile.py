@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shiprisk.session import shared_root
+
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                  T.DoubleType, T.DecimalType)
 
@@ -170,10 +172,14 @@ def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
 def cumulative_counts(counts: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Add ``cum_before`` (rows with a smaller value in the same column) to a
     (column, value, cnt) table, via range partitioning and per-partition
-    offsets rather than a single ordered window."""
-    n = num_partitions or counts.sparkSession.sparkContext.defaultParallelism
+    offsets rather than a single ordered window. The partitioned rows are
+    checkpointed so that every later use sees the same partition ids."""
+    spark = counts.sparkSession
+    shared_root(spark)
+    n = num_partitions or spark.sparkContext.defaultParallelism
     ranged = (counts.repartitionByRange(n, "column", "value")
-                    .withColumn("_pid", F.spark_partition_id()))
+                    .withColumn("_pid", F.spark_partition_id())
+                    .checkpoint(eager=True))
     w = (Window.partitionBy("_pid", "column").orderBy("value")
          .rowsBetween(Window.unboundedPreceding, -1))
     local = ranged.withColumn("_before", F.coalesce(F.sum("cnt").over(w), F.lit(0)))

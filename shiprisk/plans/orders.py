@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiprisk.functions.geo import place_key
-from shiprisk.operators import profile
+from shiprisk.models import features
+from shiprisk.operators import prepare, profile
+from shiprisk.plans.feed import FEED_ORDERS_SQL, feed_orders
 from shiprisk.plans.geocoding import ENRICHED_ORDERS_SQL, enriched_orders
-from shiprisk.sources.tables import read_table
+from shiprisk.session import run_dir
+from shiprisk.sources.tables import ORDER_LINES_SCHEMA, read_table
 
 
 def _orders(spark, base):
@@ -205,3 +208,84 @@ def mismatched_rows(spark: SparkSession, base: str, a: str = "benefit_per_order"
                     b: str = "order_profit_per_order") -> DataFrame:
     """Rows where two supposedly equal columns disagree in text form."""
     return profile.mismatched_rows(_orders(spark, base), a, b, ["order_item_id"])
+
+
+def prune_order_columns(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Drop redundant, personal, identifier, product-text and after-delivery
+    columns and write the pruned table."""
+    out_dir = out_dir or run_dir(spark, "pruned_orders")
+    pruned = prepare.drop_columns(_orders(spark, base), prepare.PRUNED_COLUMNS)
+    pruned.write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
+PRUNE_ORDER_COLUMNS_SQL = "SELECT " + ", ".join(
+    f.name for f in ORDER_LINES_SCHEMA.fields if f.name not in prepare.PRUNED_COLUMNS) + " FROM order_lines"
+
+
+MODE_MIX_DRIFT_SQL = f"""
+WITH t AS (SELECT shipping_mode, count(*) / sum(count(*)) OVER () AS share FROM order_lines GROUP BY 1),
+f AS (SELECT shipping_mode, count(*) / sum(count(*)) OVER () AS share FROM ({FEED_ORDERS_SQL}) o GROUP BY 1)
+SELECT coalesce(t.shipping_mode, f.shipping_mode) AS shipping_mode, coalesce(t.share, 0.0) AS train_share,
+  coalesce(f.share, 0.0) AS feed_share, coalesce(f.share, 0.0) - coalesce(t.share, 0.0) AS diff
+FROM t FULL OUTER JOIN f ON t.shipping_mode IS NOT DISTINCT FROM f.shipping_mode
+"""
+
+
+def _shares(df: DataFrame, name: str) -> DataFrame:
+    g = df.groupBy("shipping_mode").agg(F.count(F.lit(1)).alias("_n"))
+    # The total runs over the grouped modes only.
+    return g.select(F.col("shipping_mode").alias(f"{name}_mode"),
+                    (F.col("_n") / F.sum("_n").over(Window.partitionBy())).alias(name))
+
+
+def mode_mix_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Shipping-mode shares in the training data against the live feed."""
+    t = _shares(_orders(spark, base), "train_share")
+    f = _shares(feed_orders(spark, base), "feed_share")
+    j = t.join(f, t.train_share_mode.eqNullSafe(f.feed_share_mode), "full")
+    ts, fs = F.coalesce("train_share", F.lit(0.0)), F.coalesce("feed_share", F.lit(0.0))
+    return j.select(F.coalesce("train_share_mode", "feed_share_mode").alias("shipping_mode"),
+                    ts.alias("train_share"), fs.alias("feed_share"), (fs - ts).alias("diff"))
+
+
+DRIFT_FEATURES = [("days_scheduled", "days_scheduled"), ("category_id", "category_id"),
+                  ("quantity", "quantity"), ("distance", "distance_km")]
+
+
+def _moments(df: DataFrame, side: str, names: list[tuple[str, str]]) -> DataFrame:
+    aggs = []
+    for i, (_, col) in enumerate(names):
+        aggs += [F.count(col).alias(f"_n{i}"), F.avg(col).alias(f"_m{i}"), F.stddev_samp(col).alias(f"_s{i}")]
+    one = df.agg(*aggs)
+    return one.select(F.inline(F.array(*[
+        F.struct(F.lit(feature).alias("feature"), F.col(f"_n{i}").alias(f"{side}_n"),
+                 F.col(f"_m{i}").alias(f"{side}_mean"), F.col(f"_s{i}").alias(f"{side}_stddev"))
+        for i, (feature, _) in enumerate(names)])))
+
+
+def feature_drift_feed_vs_training(spark: SparkSession, base: str) -> DataFrame:
+    """Count, mean and spread of each numeric feature, training rows (before
+    the zero fill) against feed orders."""
+    train = features.training_columns(enriched_orders(spark, base))
+    t = _moments(train, "train", DRIFT_FEATURES)
+    f = _moments(feed_orders(spark, base), "feed", [(n, n) for n, _ in DRIFT_FEATURES])
+    return t.join(f, "feature")
+
+
+FEATURE_DRIFT_FEED_VS_TRAINING_SQL = f"""
+WITH e AS ({ENRICHED_ORDERS_SQL}), o AS ({FEED_ORDERS_SQL})
+SELECT 'days_scheduled' AS feature, (SELECT count(days_for_shipment_scheduled) FROM e) AS train_n,
+  (SELECT avg(days_for_shipment_scheduled) FROM e) AS train_mean, (SELECT stddev_samp(days_for_shipment_scheduled) FROM e) AS train_stddev,
+  (SELECT count(days_scheduled) FROM o) AS feed_n, (SELECT avg(days_scheduled) FROM o) AS feed_mean,
+  (SELECT stddev_samp(days_scheduled) FROM o) AS feed_stddev
+UNION ALL SELECT 'category_id', (SELECT count(category_id) FROM e), (SELECT avg(category_id) FROM e),
+  (SELECT stddev_samp(category_id) FROM e), (SELECT count(category_id) FROM o), (SELECT avg(category_id) FROM o),
+  (SELECT stddev_samp(category_id) FROM o)
+UNION ALL SELECT 'quantity', (SELECT count(order_item_quantity) FROM e), (SELECT avg(order_item_quantity) FROM e),
+  (SELECT stddev_samp(order_item_quantity) FROM e), (SELECT count(quantity) FROM o), (SELECT avg(quantity) FROM o),
+  (SELECT stddev_samp(quantity) FROM o)
+UNION ALL SELECT 'distance', (SELECT count(distance_km) FROM e), (SELECT avg(distance_km) FROM e),
+  (SELECT stddev_samp(distance_km) FROM e), (SELECT count(distance) FROM o), (SELECT avg(distance) FROM o),
+  (SELECT stddev_samp(distance) FROM o)
+"""
