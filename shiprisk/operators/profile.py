@@ -47,34 +47,46 @@ def null_counts(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
 
 
 def describe_columns(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Count, mean, sample stddev, min and max of numeric and text columns in
-    one scan. A NaN makes mean and stddev NaN and sorts above every number;
-    text extremes follow code-point order."""
+    """Count, mean, sample stddev, min and max of numeric and text columns. A
+    NaN makes mean and stddev NaN and sorts above every number; text extremes
+    follow code-point order. Numeric and text columns are summarised by two
+    separate aggregations, so the numeric one stays a hash aggregate."""
     fields = [f for f in df.schema.fields if (cols is None or f.name in cols)
               and (_is_numeric(f.dataType) or isinstance(f.dataType, T.StringType))]
-    aggs, structs = [], []
-    for i, f in enumerate(fields):
-        c = F.col(f"`{f.name}`")
-        if _is_numeric(f.dataType):
+    numeric = [f.name for f in fields if _is_numeric(f.dataType)]
+    text = [f.name for f in fields if not _is_numeric(f.dataType)]
+    parts = []
+    if numeric:
+        aggs, structs = [], []
+        for i, name in enumerate(numeric):
+            c = F.col(f"`{name}`")
             d = c.cast("double")
             aggs += [F.count(c).alias(f"_c{i}"), F.avg(d).alias(f"_m{i}"),
                      F.stddev_samp(d).alias(f"_s{i}"), F.min(d).alias(f"_lo{i}"),
                      F.max(d).alias(f"_hi{i}")]
             structs.append(F.struct(
-                F.lit(f.name).alias("column"), F.col(f"_c{i}").cast("long").alias("n"),
+                F.lit(name).alias("column"), F.col(f"_c{i}").cast("long").alias("n"),
                 F.col(f"_m{i}").alias("mean"), F.col(f"_s{i}").alias("stddev"),
                 F.col(f"_lo{i}").alias("min_value"), F.col(f"_hi{i}").alias("max_value"),
                 F.lit(None).cast("string").alias("min_text"),
                 F.lit(None).cast("string").alias("max_text")))
-        else:
+        parts.append(_unpivot_one_row(df.agg(*aggs), structs))
+    if text:
+        aggs, structs = [], []
+        for i, name in enumerate(text):
+            c = F.col(f"`{name}`")
             aggs += [F.count(c).alias(f"_c{i}"), F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}")]
             structs.append(F.struct(
-                F.lit(f.name).alias("column"), F.col(f"_c{i}").cast("long").alias("n"),
+                F.lit(name).alias("column"), F.col(f"_c{i}").cast("long").alias("n"),
                 F.lit(None).cast("double").alias("mean"), F.lit(None).cast("double").alias("stddev"),
                 F.lit(None).cast("double").alias("min_value"),
                 F.lit(None).cast("double").alias("max_value"),
                 F.col(f"_lo{i}").alias("min_text"), F.col(f"_hi{i}").alias("max_text")))
-    return _unpivot_one_row(df.agg(*aggs), structs)
+        parts.append(_unpivot_one_row(df.agg(*aggs), structs))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def mismatch(a: str, b: str) -> Column:
@@ -98,14 +110,17 @@ def identical_columns(df: DataFrame, cols: list[str] | None = None) -> DataFrame
     cols = cols or df.columns
     spark = df.sparkSession
     text = {c: F.col(f"`{c}`").cast("string") for c in cols}
-    fp = []
-    for i, c in enumerate(cols):
-        h = F.xxhash64(text[c])
-        fp += [F.count_if(text[c].isNull()).alias(f"_n{i}"),
-               F.bit_xor(h).alias(f"_x{i}"),
-               F.sum(F.when(text[c].isNotNull(), F.pmod(h, F.lit(1_000_003)))).alias(f"_s{i}")]
-    row = df.agg(*fp).first()  # one row of 3 x columns numbers
-    keys = {c: (row[f"_n{i}"], row[f"_x{i}"], row[f"_s{i}"]) for i, c in enumerate(cols)}
+    # Fingerprints come from one narrow aggregation over (column, text) rows,
+    # one group per column; the result has one small row per column.
+    long = df.select(F.inline(F.array(*[F.struct(F.lit(i).alias("ci"), text[c].alias("t"))
+                                         for i, c in enumerate(cols)])))
+    h = F.xxhash64("t")
+    fp = long.groupBy("ci").agg(F.count_if(F.col("t").isNull()).alias("nulls"),
+                                F.bit_xor(h).alias("x"),
+                                F.sum(F.when(F.col("t").isNotNull(), F.pmod(h, F.lit(1_000_003))))
+                                .alias("s")).collect()
+    by_index = {r["ci"]: (r["nulls"], r["x"], r["s"]) for r in fp}
+    keys = {c: by_index.get(i, (0, 0, None)) for i, c in enumerate(cols)}
     candidates = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:] if keys[a] == keys[b]]
     schema = "col_a string, col_b string"
     if not candidates:
@@ -122,35 +137,66 @@ def identical_columns(df: DataFrame, cols: list[str] | None = None) -> DataFrame
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson r for every ordered pair, over pairwise-complete rows (both
     values non-NULL and not NaN). NULL when fewer than two such rows remain or
-    a side has zero variance; one scan for all pairs."""
-    valid = {c: F.col(f"`{c}`").isNotNull() & ~F.isnan(F.col(f"`{c}`")) for c in cols}
-    aggs, index = [], {}
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            if j < i:
-                continue
-            both = valid[a] & valid[b]
-            x = F.when(both, F.col(f"`{a}`").cast("double"))
-            y = F.when(both, F.col(f"`{b}`").cast("double"))
-            k = len(index)
-            index[(a, b)] = k
-            aggs += [F.covar_samp(x, y).alias(f"_c{k}"), F.var_samp(x).alias(f"_vx{k}"),
-                     F.var_samp(y).alias(f"_vy{k}")]
-    one = df.agg(*aggs)
-    structs = []
-    for a in cols:
-        for b in cols:
-            k = index[(a, b)] if (a, b) in index else index[(b, a)]
-            vx, vy, cv = F.col(f"_vx{k}"), F.col(f"_vy{k}"), F.col(f"_c{k}")
-            ok = (vx > 0) & (vy > 0)
-            if a == b:
-                r = F.when(ok, F.lit(1.0))
-            else:
-                r = F.when(ok, F.least(F.lit(1.0), F.greatest(
-                    F.lit(-1.0), F.try_divide(cv, F.sqrt(vx * vy)))))
-            structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                    r.cast("double").alias("r")))
-    return _unpivot_one_row(one, structs)
+    a side has zero variance on them.
+
+    Two scans, each a plain aggregation: the first finds per-column means, the
+    second groups rows by which columns are usable (a bitmask, at most
+    2^len(cols) groups and in practice a handful) and sums centred values,
+    their squares and cross products. Every pair's statistics are then the
+    sum over the masks that include both columns, so rows missing one value
+    drop out of exactly the pairs that need it.
+    """
+    k = len(cols)
+    valid = [F.col(f"`{c}`").isNotNull() & ~F.isnan(F.col(f"`{c}`")) for c in cols]
+    means = df.agg(*[F.avg(F.when(v, F.col(f"`{c}`").cast("double"))).alias(f"_m{i}")
+                     for i, (c, v) in enumerate(zip(cols, valid))]).first()
+    cen = [F.when(v, F.col(f"`{c}`").cast("double") - F.lit(means[f"_m{i}"] or 0.0)).otherwise(0.0)
+           for i, (c, v) in enumerate(zip(cols, valid))]
+    raw = [F.when(v, F.col(f"`{c}`").cast("double")) for c, v in zip(cols, valid)]
+    mask = F.lit(0)
+    for i, v in enumerate(valid):
+        mask = mask + F.when(v, F.lit(1 << i)).otherwise(F.lit(0))
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for i in range(k):
+        aggs += [F.sum(cen[i]).alias(f"s{i}"), F.min(raw[i]).alias(f"lo{i}"), F.max(raw[i]).alias(f"hi{i}")]
+        aggs += [F.sum(cen[i] * cen[j]).alias(f"p{i}_{j}") for j in range(i, k)]
+    by_mask = df.groupBy(mask.alias("mask")).agg(*aggs)
+    # One row per (mask, pair) with both columns usable: a bounded table.
+    pair_rows = []
+    for i in range(k):
+        for j in range(i, k):
+            use = (F.col("mask").bitwiseAND(F.lit((1 << i) | (1 << j))) == F.lit((1 << i) | (1 << j)))
+            pair_rows.append(F.when(use, F.struct(
+                F.lit(i).alias("i"), F.lit(j).alias("j"), F.col("n").alias("n"),
+                F.col(f"s{i}").alias("sa"), F.col(f"s{j}").alias("sb"),
+                F.col(f"p{i}_{i}").alias("saa"), F.col(f"p{j}_{j}").alias("sbb"),
+                F.col(f"p{i}_{j}").alias("sab"),
+                F.col(f"lo{i}").alias("loa"), F.col(f"hi{i}").alias("hia"),
+                F.col(f"lo{j}").alias("lob"), F.col(f"hi{j}").alias("hib"))))
+    pairs = by_mask.select(F.explode(F.array_compact(F.array(*pair_rows))).alias("p")).select("p.*")
+    tot = pairs.groupBy("i", "j").agg(
+        F.sum("n").alias("n"), F.sum("sa").alias("sa"), F.sum("sb").alias("sb"),
+        F.sum("saa").alias("saa"), F.sum("sbb").alias("sbb"), F.sum("sab").alias("sab"),
+        F.min("loa").alias("loa"), F.max("hia").alias("hia"),
+        F.min("lob").alias("lob"), F.max("hib").alias("hib"))
+    n = F.col("n").cast("double")
+    cov = F.col("sab") - F.col("sa") * F.col("sb") / n
+    va = F.col("saa") - F.col("sa") * F.col("sa") / n
+    vb = F.col("sbb") - F.col("sb") * F.col("sb") / n
+    spread = (F.col("n") >= 2) & (F.col("hia") > F.col("loa")) & (F.col("hib") > F.col("lob"))
+    r = F.when(spread & (F.col("i") == F.col("j")), F.lit(1.0)).when(
+        spread, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(va * vb))))
+    tot = tot.select("i", "j", r.alias("r"))
+    names = F.array(*[F.lit(c) for c in cols])
+    both_ways = tot.select(F.explode(F.array(
+        F.struct(F.col("i").alias("a"), F.col("j").alias("b"), "r"),
+        F.struct(F.col("j").alias("a"), F.col("i").alias("b"), "r"))).alias("x")).select("x.*").distinct()
+    # Pairs never complete on any row still get a row, with NULL r.
+    grid = df.sparkSession.range(k * k).select((F.col("id") / k).cast("int").alias("a"),
+                                                 (F.col("id") % k).cast("int").alias("b"))
+    out = grid.join(both_ways, ["a", "b"], "left")
+    return out.select(F.get(names, F.col("a")).alias("col_a"), F.get(names, F.col("b")).alias("col_b"),
+                      F.col("r").cast("double").alias("r"))
 
 
 # --- value distributions ------------------------------------------------------

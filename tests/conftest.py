@@ -11,6 +11,7 @@ def spark():
     s = build_session("shiprisk-tests", "local[4]", {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
+        "spark.ui.showConsoleProgress": "false",
     })
     s.sparkContext.setLogLevel("ERROR")
     if not s.sparkContext.getCheckpointDir():
