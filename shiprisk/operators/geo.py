@@ -36,7 +36,9 @@ def resolved_places(replies: DataFrame) -> DataFrame:
     """Key-unique lookup (place, dest_lat, dest_lon) from the latest successful
     reply per place (by requested_at, then reply_id). Places that never
     succeeded are absent."""
-    ok = parse_replies(replies).where(F.col("lat").isNotNull())
+    # Only HTTP 200 replies can succeed; the status test reaches the scan, so
+    # failed requests are never parsed.
+    ok = parse_replies(replies.where(F.col("http_status") == 200)).where(F.col("lat").isNotNull())
     best = F.max_by(F.struct("lat", "lon"), F.struct("requested_at", "reply_id"))
     return (ok.groupBy("place").agg(best.alias("_p"))
               .select("place", F.col("_p.lat").alias("dest_lat"), F.col("_p.lon").alias("dest_lon")))

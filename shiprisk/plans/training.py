@@ -107,7 +107,7 @@ def train_delay_model(spark: SparkSession, base: str) -> DataFrame:
         F.col("weighted_f1").alias("f1"))
 
 
-def tune_delay_model(spark: SparkSession, base: str, folds: int = 5, parallelism: int = 4) -> DataFrame:
+def tune_delay_model(spark: SparkSession, base: str, folds: int = 5, parallelism: int = 8) -> DataFrame:
     """Cross-validate trees x depth on the training side, refit the best point
     on all training rows and save it; the grid metrics are written as a table."""
     rows = _split_rows(spark, base).where(F.col("split") == "train") \
