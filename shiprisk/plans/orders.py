@@ -289,3 +289,21 @@ UNION ALL SELECT 'distance', (SELECT count(distance_km) FROM e), (SELECT avg(dis
   (SELECT stddev_samp(distance_km) FROM e), (SELECT count(distance) FROM o), (SELECT avg(distance) FROM o),
   (SELECT stddev_samp(distance) FROM o)
 """
+
+
+LATE_SHARE_BY_PAYMENT_TYPE_SQL = """
+SELECT market, payment_type, count(*) AS rows, sum(late_delivery_risk)::BIGINT AS late_rows,
+  sum(late_delivery_risk) / count(*) AS late_share, avg(days_for_shipment_scheduled) AS avg_days_scheduled
+FROM order_lines GROUP BY market, payment_type
+"""
+
+
+def late_share_by_payment_type(spark: SparkSession, base: str) -> DataFrame:
+    """Late share per (market, payment type): a pre-delivery fact that the
+    model does not use yet, checked for signal."""
+    g = _orders(spark, base).groupBy("market", "payment_type").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("late_delivery_risk").cast("long").alias("late_rows"),
+        F.avg("days_for_shipment_scheduled").alias("avg_days_scheduled"))
+    return g.select("market", "payment_type", "rows", "late_rows",
+                    (F.col("late_rows") / F.col("rows")).alias("late_share"), "avg_days_scheduled")

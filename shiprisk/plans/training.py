@@ -209,3 +209,17 @@ def rule_risk_verdicts(spark: SparkSession, base: str) -> DataFrame:
     return s.select("order_item_id", "p_late", "prediction", v.getField("verdict").alias("verdict"),
                     v.getField("confidence").alias("confidence"),
                     v.getField("risk_percent").alias("risk_percent"))
+
+
+def calibration_by_score_band(spark: SparkSession, base: str, bands: int = 10) -> DataFrame:
+    """Hold-out calibration of the saved model: per band of p_late (width
+    1/bands, the top band closed), rows, mean predicted risk and the share
+    actually late. A calibrated model has the two shares close in each band."""
+    test = _holdout_scores(spark, base)
+    band = F.least(F.floor(F.col("p_late") * bands), F.lit(bands - 1)).cast("int")
+    g = test.groupBy(band.alias("band")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("p_late").alias("mean_p_late"),
+        F.avg(features.LABEL).alias("actual_late_share"))
+    return g.select("band", (F.col("band") / F.lit(float(bands))).alias("band_start"),
+                    "rows", "mean_p_late", "actual_late_share")

@@ -95,3 +95,12 @@ def test_trained_model_beats_chance(spark, data_dir):
     r = training.train_delay_model(spark, f"{data_dir}/sf0.001").first()
     assert r["roc_auc"] >= 0.65 and 0 <= r["accuracy"] <= 1
     assert 0.15 <= r["test_rows"] / (r["train_rows"] + r["test_rows"]) <= 0.25
+
+
+def test_calibration_bands_cover_the_test_side(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    bands = training.calibration_by_score_band(spark, base).collect()
+    holdout = training.holdout_metrics_by_mode(spark, base).collect()
+    assert sum(r["rows"] for r in bands) == sum(r["rows"] for r in holdout)
+    for r in bands:
+        assert r["band_start"] <= r["mean_p_late"] <= r["band_start"] + 0.1 + 1e-12
