@@ -57,20 +57,16 @@ def describe_columns(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     text = [f.name for f in fields if not _is_numeric(f.dataType)]
     parts = []
     if numeric:
-        aggs, structs = [], []
-        for i, name in enumerate(numeric):
-            c = F.col(f"`{name}`")
-            d = c.cast("double")
-            aggs += [F.count(c).alias(f"_c{i}"), F.avg(d).alias(f"_m{i}"),
-                     F.stddev_samp(d).alias(f"_s{i}"), F.min(d).alias(f"_lo{i}"),
-                     F.max(d).alias(f"_hi{i}")]
-            structs.append(F.struct(
-                F.lit(name).alias("column"), F.col(f"_c{i}").cast("long").alias("n"),
-                F.col(f"_m{i}").alias("mean"), F.col(f"_s{i}").alias("stddev"),
-                F.col(f"_lo{i}").alias("min_value"), F.col(f"_hi{i}").alias("max_value"),
-                F.lit(None).cast("string").alias("min_text"),
-                F.lit(None).cast("string").alias("max_text")))
-        parts.append(_unpivot_one_row(df.agg(*aggs), structs))
+        # Numeric columns as (column, value) rows: one narrow aggregate with a
+        # group per column, which stays in generated code however many
+        # columns there are.
+        long = df.select(F.inline(F.array(*[
+            F.struct(F.lit(name).alias("column"), F.col(f"`{name}`").cast("double").alias("v"))
+            for name in numeric])))
+        parts.append(long.groupBy("column").agg(
+            F.count("v").alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("stddev"),
+            F.min("v").alias("min_value"), F.max("v").alias("max_value"),
+            F.lit(None).cast("string").alias("min_text"), F.lit(None).cast("string").alias("max_text")))
     if text:
         aggs, structs = [], []
         for i, name in enumerate(text):
