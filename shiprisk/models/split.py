@@ -28,3 +28,17 @@ def fold_of(key: str, folds: int, seed: int = 42) -> Column:
     """Cross-validation fold from a second hash of the key (independent of the
     train/test bucket)."""
     return key_bucket(key, seed + 1, folds).cast("int")
+
+
+def split_train_test(df: DataFrame, weights=(0.8, 0.2), seed: int = 42,
+                     key: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Train and test sides. With ``key`` the side follows a hash of the key
+    (repeatable across runs and engines); without it ``randomSplit`` is used,
+    whose result depends on the input's partitioning."""
+    if key is None:
+        train, test = df.randomSplit(list(weights), seed)
+        return train, test
+    pct = int(round(100 * weights[0] / sum(weights)))
+    marked = keyed_split(df, key, pct, seed, "_side")
+    return (marked.where(F.col("_side") == "train").drop("_side"),
+            marked.where(F.col("_side") == "test").drop("_side"))

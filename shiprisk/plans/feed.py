@@ -31,7 +31,7 @@ def collapse_replays(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["feed_offset"])
 
 
-# DuckDB rendering of the feed parse, shared by the feed oracles.
+# The feed parse stated in DuckDB SQL, shared by the SQL of the feed jobs.
 def _json_field_sql(wire: str, kind: str) -> str:
     path = f"'$.\"{wire}\"'"
     t = f"json_type(value, {path})"

@@ -85,7 +85,7 @@ def box_stats(spark: SparkSession, base: str) -> DataFrame:
     return profile.box_stats(_counts(spark, base))
 
 
-# Oracle SQL for the exact profiles -------------------------------------------
+# SQL stating the exact profiles ----------------------------------------------
 
 def _not_nan_sql(c: str) -> str:
     # Through text, so that no file statistics can fold the NaN test away.

@@ -76,3 +76,11 @@ def test_hourly_rollup_drops_retried_writes(spark):
     assert (r["batches"], r["orders"], r["weighted_risk"], r["weighted_distance"]) == (2, 4, 0.75, 20.0)
     dup = monitor.duplicate_writes(spark.createDataFrame(rows, STATS)).first()
     assert dup["copies"] == 2 and dup["first_doc_id"] == "a"
+
+
+def test_binned_auc_equals_exact_without_binning(spark):
+    rng = random.Random(2)
+    rows = [(round(rng.random(), 2), 1 if rng.random() < 0.5 else 0) for _ in range(300)]
+    df = spark.createDataFrame(rows, "s double, y int")
+    exact = metrics.roc_auc(df, "s", "y").first()["roc_auc"]
+    assert metrics.roc_auc_binned(df, "s", "y", bins=0) == pytest.approx(exact, abs=1e-12)

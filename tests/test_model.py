@@ -5,7 +5,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from shiprisk.models import features, forest
-from shiprisk.models.split import keyed_split
+from shiprisk.models.split import keyed_split, split_train_test
 from shiprisk.plans import requests as req
 from shiprisk.plans import training
 from shiprisk.plans.geocoding import enriched_orders
@@ -104,3 +104,13 @@ def test_calibration_bands_cover_the_test_side(spark, data_dir):
     assert sum(r["rows"] for r in bands) == sum(r["rows"] for r in holdout)
     for r in bands:
         assert r["band_start"] <= r["mean_p_late"] <= r["band_start"] + 0.1 + 1e-12
+
+
+def test_split_helpers(spark):
+    df = spark.range(0, 2000)
+    a, b = split_train_test(df, key="id")
+    a2, b2 = split_train_test(df.repartition(5), key="id")
+    assert a.count() + b.count() == 2000
+    assert sorted(r[0] for r in b.collect()) == sorted(r[0] for r in b2.collect())
+    r1, r2 = split_train_test(df, seed=1)
+    assert r1.count() + r2.count() == 2000
