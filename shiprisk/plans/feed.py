@@ -164,14 +164,20 @@ def ingest_order_export(spark: SparkSession, base: str, out_dir: str | None = No
 
 
 def load_order_export(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
-    """Typed order table from a header CSV export; bad lines go to ``rejects``."""
+    """Typed order table from a header CSV export; bad lines go to ``rejects``.
+
+    Two scans of the text, one per output, rather than caching the whole
+    export. Both scans parse every field, so short and long lines are caught.
+    """
+    names = [f.name for f in ORDER_LINES_SCHEMA.fields]
     raw = files.read_csv(spark, csv_path, ORDER_LINES_SCHEMA, rejects_col="_corrupt")
-    raw = raw.persist()
-    raw.where(F.col("_corrupt").isNotNull()).select(
-        F.col("_corrupt").alias("line")).write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    raw.where(F.col("_corrupt").isNull()).drop("_corrupt") \
+    # Referencing every column keeps the parser checking the full field list.
+    line = F.coalesce(F.col("_corrupt"), F.to_json(F.struct(*names))).alias("line")
+    raw.where(F.col("_corrupt").isNotNull()).select(line) \
+        .write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    again = files.read_csv(spark, csv_path, ORDER_LINES_SCHEMA, rejects_col="_corrupt")
+    again.where(F.col("_corrupt").isNull()).drop("_corrupt") \
         .write.mode("overwrite").parquet(f"{out_dir}/table")
-    raw.unpersist()
     return spark.read.parquet(f"{out_dir}/table")
 
 
