@@ -69,6 +69,19 @@ def feed_orders(spark: SparkSession, base: str) -> DataFrame:
     return parse_lines(collapse_replays(_feed(spark, base))).where("is_json")
 
 
+def _bad_field_sql(wire: str, name: str) -> str:
+    path = f"'$.\"{wire}\"'"
+    return (f"(json_type(value, {path}) IS NOT NULL AND json_type(value, {path}) <> 'NULL' "
+            f"AND {name} IS NULL)")
+
+
+FEED_REJECTS_SQL = f"""
+SELECT feed_offset, received_at, value, CASE WHEN NOT is_json THEN 'not_json' ELSE 'bad_field' END AS reason
+FROM (SELECT DISTINCT ON (feed_offset) * FROM ({PARSED_FEED_SQL}) p) t
+WHERE NOT is_json OR (CASE WHEN is_json THEN ({' OR '.join(_bad_field_sql(w, n) for w, n, _ in ORDER_FIELDS)}) END)
+"""
+
+
 def reject_reasons(lines: DataFrame) -> DataFrame:
     """Lines that cannot be scored as sent, with reason not_json or bad_field."""
     bad = malformed_fields("value")

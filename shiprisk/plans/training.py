@@ -14,7 +14,7 @@ from shiprisk.functions.verdict import risk_verdict
 from shiprisk.models import features, forest
 from shiprisk.models.split import fold_of, keyed_split
 from shiprisk.operators.metrics import classification_metrics, roc_auc
-from shiprisk.plans.geocoding import enriched_orders
+from shiprisk.plans.geocoding import ENRICHED_ORDERS_SQL, enriched_orders
 from shiprisk.session import dataset_dir, path_exists, run_dir
 from shiprisk.sources.tables import read_table
 
@@ -223,3 +223,16 @@ def calibration_by_score_band(spark: SparkSession, base: str, bands: int = 10) -
         F.avg(features.LABEL).alias("actual_late_share"))
     return g.select("band", (F.col("band") / F.lit(float(bands))).alias("band_start"),
                     "rows", "mean_p_late", "actual_late_share")
+
+
+BUILD_TRAINING_ROWS_SQL = f"""
+WITH e AS ({ENRICHED_ORDERS_SQL}),
+idx AS (SELECT shipping_mode, (row_number() OVER (ORDER BY count(*) DESC, shipping_mode) - 1)::DOUBLE AS mode_index
+        FROM e WHERE shipping_mode IS NOT NULL GROUP BY shipping_mode)
+SELECT order_item_id, coalesce(days_for_shipment_scheduled, 0) AS days_scheduled,
+  coalesce(category_id, 0) AS category_id, coalesce(order_item_quantity, 0) AS quantity, e.shipping_mode,
+  coalesce(idx.mode_index, 0.0) AS mode_index,
+  CASE WHEN distance_km IS NULL OR isnan(distance_km) THEN 0.0 ELSE distance_km END AS distance_km,
+  late_delivery_risk AS label
+FROM e LEFT JOIN idx ON e.shipping_mode = idx.shipping_mode
+"""
