@@ -40,6 +40,13 @@ def build_session(app_name: str = "shiprisk", master: str | None = None,
     return spark
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Dates, hours and zone-less times in the jobs are defined in UTC; pin the
+    session zone so that they do not follow the machine's zone."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from shiprisk.session import ensure_utc
+
 # Column order and types of the order-item table, as stored.
 ORDER_LINES_FIELDS = [
     ("order_item_id", T.LongType()), ("order_id", T.LongType()),
@@ -63,5 +65,7 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` under ``base``; columns are pruned lazily."""
+    """Read the Parquet table ``name`` under ``base``; columns are pruned lazily.
+    The session zone is pinned to UTC, in which the jobs define dates."""
+    ensure_utc(spark)
     return spark.read.parquet(table_path(base, name))
