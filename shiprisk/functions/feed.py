@@ -28,13 +28,10 @@ ISO_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2
 
 
 def _wire_schema() -> str:
-    # Text fields are read as VARIANT so that their JSON type can be checked:
-    # a number sent in a text field must not silently become text.
-    parts = []
-    for wire, _, sql_type in ORDER_FIELDS:
-        kind = "variant" if sql_type in ("string", "timestamp") else sql_type
-        parts.append(f"`{wire}`: {kind}")
-    return "struct<" + ", ".join(parts) + ">"
+    # Every field is read as VARIANT: one parse of the line keeps each field's
+    # JSON type, so that text in a number field or a number in a text field
+    # can be told apart from a missing field.
+    return "struct<" + ", ".join(f"`{wire}`: variant" for wire, _, _ in ORDER_FIELDS) + ">"
 
 
 WIRE_SCHEMA = _wire_schema()
@@ -46,49 +43,54 @@ def is_json_object(value) -> Column:
     return F.coalesce(F.json_object_keys(v).isNotNull(), F.lit(False))
 
 
-def _variant_text(v: Column) -> Column:
-    """The text of a JSON string value; NULL for any other JSON type."""
-    return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.variant_get(v, "$", "string"))
+def _typed(v: Column, sql_type: str) -> Column:
+    """The field as ``sql_type`` when its JSON type fits, else NULL: integers
+    only for int fields (a fraction is NULL), any number for double fields,
+    JSON strings only for text."""
+    kind = F.schema_of_variant(v)
+    if sql_type == "int":
+        return F.when(kind == F.lit("BIGINT"), F.try_variant_get(v, "$", "int"))
+    if sql_type == "double":
+        number = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+        return F.when(number, F.try_variant_get(v, "$", "double"))
+    text = F.when(kind == F.lit("STRING"), F.variant_get(v, "$", "string"))
+    return parse_event_time(text) if sql_type == "timestamp" else text
 
 
 def parse_event_time(text) -> Column:
-    """ISO-8601 text to a UTC timestamp: no zone means UTC, a zone is converted;
+    """ISO-8601 text to a timestamp: no zone means UTC, a zone is converted;
     anything else is NULL (never an error)."""
     t = F.col(text) if isinstance(text, str) else text
-    return F.when(t.rlike(ISO_DATETIME_PATTERN), t.try_cast("timestamp"))
+    zoned = t.rlike(r"(Z|[+-]\d{2}:?\d{2})$")
+    explicit = F.when(zoned, t).otherwise(F.concat(t, F.lit("Z")))
+    return F.when(t.rlike(ISO_DATETIME_PATTERN), explicit.try_cast("timestamp"))
+
+
+def _wire_fields(value) -> Column:
+    v = F.col(value) if isinstance(value, str) else value
+    return F.from_json(v, WIRE_SCHEMA)
 
 
 def parse_orders(value) -> Column:
-    """Struct of the eight typed order fields plus ``is_json``, parsed from a line."""
+    """Struct of ``is_json`` and the eight typed order fields of a line."""
     v = F.col(value) if isinstance(value, str) else value
-    raw = F.from_json(v, WIRE_SCHEMA)
+    raw = _wire_fields(v)
     ok = is_json_object(v)
     fields = [ok.alias("is_json")]
     for wire, name, sql_type in ORDER_FIELDS:
-        f = raw.getField(wire)
-        if sql_type == "timestamp":
-            expr = parse_event_time(_variant_text(f))
-        elif sql_type == "string":
-            expr = _variant_text(f)
-        else:
-            expr = f
-        fields.append(F.when(ok, expr).alias(name))
+        fields.append(F.when(ok, _typed(raw.getField(wire), sql_type)).alias(name))
     return F.struct(*fields)
 
 
 def malformed_fields(value) -> Column:
     """Number of fields that are present, not JSON null, and still parse to NULL."""
     v = F.col(value) if isinstance(value, str) else value
-    raw = F.from_json(v, "map<string, variant>")
-    parsed = parse_orders(v)
-    bad = []
-    for wire, name, _ in ORDER_FIELDS:
-        sent = raw.getItem(wire)
+    raw = _wire_fields(v)
+    total = F.lit(0)
+    for wire, _, sql_type in ORDER_FIELDS:
+        sent = raw.getField(wire)
         present = sent.isNotNull() & ~F.is_variant_null(sent)
-        bad.append(F.when(present & parsed.getField(name).isNull(), 1).otherwise(0))
-    total = bad[0]
-    for b in bad[1:]:
-        total = total + b
+        total = total + F.when(present & _typed(sent, sql_type).isNull(), 1).otherwise(0)
     return total
 
 
