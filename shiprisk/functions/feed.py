@@ -7,7 +7,7 @@ affecting the other fields; a line that is not a JSON object gives NULL for all.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Wire names of the eight order fields, their column names and SQL types.
@@ -27,14 +27,21 @@ ORDER_FIELDS = [
 ISO_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})?$"
 
 
-def _wire_schema() -> str:
-    # Every field is read as VARIANT: one parse of the line keeps each field's
-    # JSON type, so that text in a number field or a number in a text field
-    # can be told apart from a missing field.
-    return "struct<" + ", ".join(f"`{wire}`: variant" for wire, _, _ in ORDER_FIELDS) + ">"
+def _wire_schema(all_variant: bool) -> str:
+    # Number fields are parsed to their type directly (a fraction in an int
+    # field or text in a number field becomes NULL); text fields are kept as
+    # VARIANT so that a number sent in a text field can be told apart.
+    parts = []
+    for wire, _, sql_type in ORDER_FIELDS:
+        kind = "variant" if all_variant or sql_type in ("string", "timestamp") else sql_type
+        parts.append(f"`{wire}`: {kind}")
+    return "struct<" + ", ".join(parts) + ">"
 
 
-WIRE_SCHEMA = _wire_schema()
+WIRE_SCHEMA = _wire_schema(all_variant=False)
+RAW_SCHEMA = _wire_schema(all_variant=True)
+# "NaN" or "Infinity" sent as text in a number field is text, hence NULL.
+JSON_OPTIONS = {"allowNonNumericNumbers": "false"}
 
 
 def is_json_object(value) -> Column:
@@ -43,18 +50,9 @@ def is_json_object(value) -> Column:
     return F.coalesce(F.json_object_keys(v).isNotNull(), F.lit(False))
 
 
-def _typed(v: Column, sql_type: str) -> Column:
-    """The field as ``sql_type`` when its JSON type fits, else NULL: integers
-    only for int fields (a fraction is NULL), any number for double fields,
-    JSON strings only for text."""
-    kind = F.schema_of_variant(v)
-    if sql_type == "int":
-        return F.when(kind == F.lit("BIGINT"), F.try_variant_get(v, "$", "int"))
-    if sql_type == "double":
-        number = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-        return F.when(number, F.try_variant_get(v, "$", "double"))
-    text = F.when(kind == F.lit("STRING"), F.variant_get(v, "$", "string"))
-    return parse_event_time(text) if sql_type == "timestamp" else text
+def variant_text(v: Column) -> Column:
+    """The text of a JSON string value; NULL for any other JSON type."""
+    return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.variant_get(v, "$", "string"))
 
 
 def parse_event_time(text) -> Column:
@@ -66,31 +64,70 @@ def parse_event_time(text) -> Column:
     return F.when(t.rlike(ISO_DATETIME_PATTERN), explicit.try_cast("timestamp"))
 
 
-def _wire_fields(value) -> Column:
-    v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v, WIRE_SCHEMA)
+def _typed_field(wire_struct: Column, wire: str, sql_type: str) -> Column:
+    f = wire_struct.getField(wire)
+    if sql_type == "timestamp":
+        return parse_event_time(variant_text(f))
+    if sql_type == "string":
+        return variant_text(f)
+    return f
 
 
 def parse_orders(value) -> Column:
-    """Struct of ``is_json`` and the eight typed order fields of a line."""
+    """Struct of ``is_json`` and the eight typed order fields of a line (for
+    single use; ``with_order_fields`` parses whole tables)."""
     v = F.col(value) if isinstance(value, str) else value
-    raw = _wire_fields(v)
+    raw = F.from_json(v, WIRE_SCHEMA, JSON_OPTIONS)
     ok = is_json_object(v)
     fields = [ok.alias("is_json")]
     for wire, name, sql_type in ORDER_FIELDS:
-        fields.append(F.when(ok, _typed(raw.getField(wire), sql_type)).alias(name))
+        fields.append(F.when(ok, _typed_field(raw, wire, sql_type)).alias(name))
     return F.struct(*fields)
 
 
+def with_order_fields(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``is_json`` and the eight typed order fields to every row.
+
+    The line is parsed once into a struct column; typed fields are read from
+    it in later projections, so no parse or text extraction is repeated.
+    """
+    staged = df.select("*", F.from_json(F.col(value), WIRE_SCHEMA, JSON_OPTIONS).alias("_wire"),
+                       is_json_object(value).alias("is_json"))
+    texts = [F.col(f"`{c}`") for c in df.columns] + [F.col("is_json")]
+    for wire, name, sql_type in ORDER_FIELDS:
+        f = F.col("_wire").getField(wire)
+        texts.append((variant_text(f) if sql_type in ("string", "timestamp") else f).alias(f"_t_{name}"))
+    texted = staged.select(*texts)
+    out = [F.col(f"`{c}`") for c in df.columns] + [F.col("is_json")]
+    for _, name, sql_type in ORDER_FIELDS:
+        t = F.col(f"_t_{name}")
+        out.append(F.when(F.col("is_json"), parse_event_time(t) if sql_type == "timestamp" else t)
+                   .alias(name))
+    return texted.select(*out)
+
+
+def with_malformed_count(parsed: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``n_malformed``: fields that are present, not JSON null, and still
+    parsed to NULL (needs the columns of ``with_order_fields``)."""
+    staged = parsed.withColumn("_raw", F.from_json(F.col(value), RAW_SCHEMA))
+    total = F.lit(0)
+    for wire, name, _ in ORDER_FIELDS:
+        sent = F.col("_raw").getField(wire)
+        present = sent.isNotNull() & ~F.is_variant_null(sent)
+        total = total + F.when(present & F.col(name).isNull(), 1).otherwise(0)
+    return staged.withColumn("n_malformed", total).drop("_raw")
+
+
 def malformed_fields(value) -> Column:
     """Number of fields that are present, not JSON null, and still parse to NULL."""
     v = F.col(value) if isinstance(value, str) else value
-    raw = _wire_fields(v)
+    raw = F.from_json(v, RAW_SCHEMA)
+    parsed = parse_orders(v)
     total = F.lit(0)
-    for wire, _, sql_type in ORDER_FIELDS:
+    for wire, name, _ in ORDER_FIELDS:
         sent = raw.getField(wire)
         present = sent.isNotNull() & ~F.is_variant_null(sent)
-        total = total + F.when(present & _typed(sent, sql_type).isNull(), 1).otherwise(0)
+        total = total + F.when(present & parsed.getField(name).isNull(), 1).otherwise(0)
     return total
 
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shiprisk.functions.feed import ORDER_FIELDS, malformed_fields, parse_orders, to_json_line
+from shiprisk.functions.feed import ORDER_FIELDS, to_json_line, with_malformed_count, with_order_fields
 from shiprisk.session import run_dir
 from shiprisk.sources import files
 from shiprisk.sources.tables import ORDER_LINES_SCHEMA, read_table
@@ -21,9 +21,7 @@ def _feed(spark, base):
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """(feed_offset, received_at, is_json, eight typed fields) per line."""
-    p = parse_orders("value")
-    return lines.select("feed_offset", "received_at", p.getField("is_json").alias("is_json"),
-                        *[p.getField(c).alias(c) for c in PARSED_COLUMNS])
+    return with_order_fields(lines.select("feed_offset", "received_at", "value")).drop("value")
 
 
 def collapse_replays(lines: DataFrame) -> DataFrame:
@@ -84,10 +82,9 @@ WHERE NOT is_json OR (CASE WHEN is_json THEN ({' OR '.join(_bad_field_sql(w, n)
 
 def reject_reasons(lines: DataFrame) -> DataFrame:
     """Lines that cannot be scored as sent, with reason not_json or bad_field."""
-    bad = malformed_fields("value")
-    ok = parse_orders("value").getField("is_json")
-    reason = F.when(~ok, F.lit("not_json")).when(bad > 0, F.lit("bad_field"))
-    return lines.select("feed_offset", "received_at", "value", reason.alias("reason")) \
+    parsed = with_malformed_count(with_order_fields(lines.select("feed_offset", "received_at", "value")))
+    reason = F.when(~F.col("is_json"), F.lit("not_json")).when(F.col("n_malformed") > 0, F.lit("bad_field"))
+    return parsed.select("feed_offset", "received_at", "value", reason.alias("reason")) \
         .where(F.col("reason").isNotNull())
 
 
