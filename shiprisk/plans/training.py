@@ -92,19 +92,28 @@ def _holdout_scores(spark, base):
 
 
 def train_delay_model(spark: SparkSession, base: str) -> DataFrame:
-    """Fit, save and evaluate the forest on the hold-out side: split sizes,
-    exact ROC AUC, accuracy and support-weighted precision, recall and F1."""
-    path = fit_delay_model(spark, base)
-    model = forest.load_model(spark, path)
+    """Fit the forest on the training side, save it, and evaluate it on the
+    hold-out side: split sizes, exact ROC AUC, accuracy and support-weighted
+    precision, recall and F1."""
     rows = _split_rows(spark, base).persist()
-    sizes = rows.agg(F.lit(1).alias("_k"), F.count_if(F.col("split") == "train").alias("train_rows"),
-                     F.count_if(F.col("split") == "test").alias("test_rows"))
-    test = forest.score(model, rows.where(F.col("split") == "test"))
-    auc = roc_auc(test, "p_late", features.LABEL).select(F.lit(1).alias("_k"), "roc_auc")
-    cls = classification_metrics(test, "prediction", features.LABEL).withColumn("_k", F.lit(1))
-    return sizes.join(auc, "_k").join(cls, "_k").select(
-        "train_rows", "test_rows", "roc_auc", "accuracy", "weighted_precision", "weighted_recall",
-        F.col("weighted_f1").alias("f1"))
+    try:
+        model = forest.train_forest(rows.where(F.col("split") == "train"))
+        forest.save_model(model, delay_model_path(spark, base))
+        sizes = rows.agg(F.lit(1).alias("_k"),
+                         F.count_if(F.col("split") == "train").alias("train_rows"),
+                         F.count_if(F.col("split") == "test").alias("test_rows"))
+        test = forest.score(model, rows.where(F.col("split") == "test")).persist()
+        auc = roc_auc(test, "p_late", features.LABEL).select(F.lit(1).alias("_k"), "roc_auc")
+        cls = classification_metrics(test, "prediction", features.LABEL).withColumn("_k", F.lit(1))
+        out = sizes.join(auc, "_k").join(cls, "_k").select(
+            "train_rows", "test_rows", "roc_auc", "accuracy", "weighted_precision", "weighted_recall",
+            F.col("weighted_f1").alias("f1"))
+        # The one-row summary is materialised so the cached inputs can be released.
+        summary = spark.createDataFrame(out.collect(), out.schema)
+        test.unpersist()
+    finally:
+        rows.unpersist()
+    return summary
 
 
 def tune_delay_model(spark: SparkSession, base: str, folds: int = 5, parallelism: int = 8) -> DataFrame:

@@ -66,3 +66,10 @@ def test_fences_meet_the_rank_bound(spark, data_dir, scale):
             # Ranks held by the value q are below+1 .. upto; one must lie near the target.
             assert below + 1 - 0.01 * n <= target <= upto + 0.01 * n
         assert r["lower"] == r["q1"] - 1.5 * r["iqr"] and r["upper"] == r["q3"] + 1.5 * r["iqr"]
+
+
+def test_train_summary(spark, base):
+    r = training.train_delay_model(spark, base).first()
+    n = spark.read.parquet(f"{base}/order_lines.parquet").count()
+    assert r["train_rows"] + r["test_rows"] == n
+    assert all(0 <= r[k] <= 1 for k in ("roc_auc", "accuracy", "weighted_precision", "weighted_recall", "f1"))
