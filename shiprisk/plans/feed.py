@@ -25,8 +25,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def collapse_replays(lines: DataFrame) -> DataFrame:
-    """One row per feed_offset (replays are whole-row copies)."""
-    return lines.dropDuplicates(["feed_offset"])
+    """One row per feed_offset. Replays are whole-row copies, so any row of a
+    position represents it; the aggregation combines map-side."""
+    rest = [c for c in lines.columns if c != "feed_offset"]
+    return lines.groupBy("feed_offset").agg(*[F.first(c).alias(c) for c in rest]) \
+        .select(*lines.columns)
 
 
 # The feed parse stated in DuckDB SQL, shared by the SQL of the feed jobs.
@@ -63,8 +66,13 @@ def parse_order_feed(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feed_orders(spark: SparkSession, base: str) -> DataFrame:
-    """Parsed orders, one per feed position whose line is a JSON object."""
-    return parse_lines(collapse_replays(_feed(spark, base))).where("is_json")
+    """Parsed orders, one per feed position whose line is a JSON object.
+
+    Lines are parsed before replays are collapsed, so the shuffle on
+    feed_offset moves the typed fields rather than the raw (possibly long)
+    text; replays are whole-row copies, so either order gives the same rows.
+    """
+    return collapse_replays(parse_lines(_feed(spark, base)).where("is_json"))
 
 
 def _bad_field_sql(wire: str, name: str) -> str:
@@ -137,8 +145,7 @@ FROM l GROUP BY 1
 def feed_event_lag(spark: SparkSession, base: str) -> DataFrame:
     """Per arrival day: lines, lines with an event time, and how far event
     time runs behind arrival (seconds)."""
-    lines = collapse_replays(_feed(spark, base))
-    p = parse_lines(lines)
+    p = collapse_replays(parse_lines(_feed(spark, base)).select("feed_offset", "received_at", "order_ts"))
     lag = (F.unix_micros("received_at") - F.unix_micros("order_ts")) / F.lit(1e6)
     return p.groupBy(F.to_date("received_at").alias("day")).agg(
         F.count(F.lit(1)).alias("lines"), F.count("order_ts").alias("lines_with_ts"),
