@@ -44,10 +44,17 @@ def with_positions(df: DataFrame, order_cols: list[str], position_col: str = "po
     spark = df.sparkSession
     shared_root(spark)
     n = num_partitions or spark.sparkContext.defaultParallelism
-    ranged = (df.repartitionByRange(n, *order_cols)
-                .sortWithinPartitions(*order_cols)
-                .withColumn("_rid", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+    # A row id taken before the exchange breaks ties, so that a run of equal
+    # keys (say, many copies of one row) is spread over several ranges
+    # instead of landing in one task. Equal rows are interchangeable, so the
+    # tie order does not change the result.
+    keyed = df.withColumn("_tie", F.monotonically_increasing_id())
+    order = list(order_cols) + ["_tie"]
+    ranged = (keyed.repartitionByRange(n, *order)
+                   .sortWithinPartitions(*order)
+                   .drop("_tie")
+                   .withColumn("_rid", F.monotonically_increasing_id())
+                   .checkpoint(eager=True))
     ranged = (ranged.withColumn("_pid", F.shiftright("_rid", 33))
                     .withColumn("_local", F.col("_rid").bitwiseAND(F.lit((1 << 33) - 1))))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

@@ -89,3 +89,16 @@ def test_positions_are_dense_and_ordered(spark):
     rows = with_positions(df, ["x"]).collect()
     assert sorted(r["position"] for r in rows) == list(range(1, 1001))
     assert all(r["position"] == r["x"] + 1 for r in rows)
+
+
+def test_positions_spread_a_hot_key(spark):
+    # A third of the rows are copies of one key.
+    hot = spark.range(0, 3000).select(F.lit(7).alias("x"))
+    rest = spark.range(0, 6000).select((F.col("id") + 100).alias("x"))
+    df = hot.unionByName(rest)
+    out = with_positions(df, ["x"], num_partitions=6)
+    per_part = out.where("x = 7").groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert len(per_part) > 1
+    rows = out.collect()
+    assert sorted(r["position"] for r in rows) == list(range(1, 9001))
+    assert all((r["x"] == 7) == (r["position"] <= 3000) for r in rows)
