@@ -119,17 +119,23 @@ def feed_replay_dedup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def export_orders_json_lines(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Write parsed feed orders as JSON lines (wire names, non-NULL fields only)
-    and read the text back, keyed by feed position."""
+    """Write parsed feed orders as JSON lines and read them back, keyed by
+    feed position.
+
+    Each file line is one JSON object ``{"feed_offset": n, "order": {...}}``
+    whose ``order`` is the wire object: the eight original field names, only
+    non-NULL fields, the time as zone-less ISO-8601 UTC text.
+    """
     out_dir = out_dir or run_dir(spark, "orders_json")
     orders = feed_orders(spark, base)
     line = to_json_line(*PARSED_COLUMNS)
-    # The offset travels as a leading field so the text files can be keyed again.
-    keyed = orders.select(F.concat(F.col("feed_offset").cast("string"), F.lit("\t"), line).alias("value"))
+    keyed = orders.select(F.concat(F.lit('{"feed_offset": '), F.col("feed_offset").cast("string"),
+                                   F.lit(', "order": '), line, F.lit("}")).alias("value"))
     files.write_json_lines(keyed, out_dir)
     back = files.read_lines(spark, out_dir)
-    parts = F.split(F.col("value"), "\t", 2)
-    return back.select(parts[0].cast("long").alias("feed_offset"), parts[1].alias("line"))
+    # A JSON object read into a text field comes back as its JSON text.
+    rec = F.from_json("value", "feed_offset bigint, order string")
+    return back.select(rec.getField("feed_offset").alias("feed_offset"), rec.getField("order").alias("line"))
 
 
 FEED_EVENT_LAG_SQL = f"""
