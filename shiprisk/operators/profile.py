@@ -25,10 +25,6 @@ def _is_numeric(dt) -> bool:
     return isinstance(dt, NUMERIC_TYPES)
 
 
-def _is_fractional(dt) -> bool:
-    return isinstance(dt, (T.FloatType, T.DoubleType))
-
-
 def _unpivot_one_row(agg_row: DataFrame, structs: list[Column]) -> DataFrame:
     return agg_row.select(F.inline(F.array(*structs)))
 

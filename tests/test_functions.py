@@ -1,7 +1,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from shiprisk.functions.encoding import encode_mode
 from shiprisk.functions.feed import malformed_fields, parse_orders, to_json_line
