@@ -30,6 +30,8 @@ FROM batch_stats ORDER BY batch_time DESC, shipping_mode ASC NULLS LAST, doc_id
 
 
 def recent_stats(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
+    """The ``n`` newest statistics documents with their rank, as the dashboard
+    reads them."""
     return monitor.recent_stats(_stats(spark, base), n)
 
 
@@ -39,10 +41,12 @@ SELECT * FROM batch_stats ORDER BY batch_time DESC, shipping_mode ASC NULLS LAST
 
 
 def latest_stats_record(spark: SparkSession, base: str) -> DataFrame:
+    """The single newest statistics document, for the health check."""
     return monitor.latest_record(_stats(spark, base))
 
 
 def dashboard_window(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
+    """The dashboard window: the ``n`` newest statistics rows under a total order."""
     return _stats(spark, base).orderBy(*monitor.newest_first()).limit(n)
 
 
@@ -55,6 +59,8 @@ FROM ({DASHBOARD_WINDOW_SQL}) w GROUP BY shipping_mode
 
 
 def risk_by_mode(spark: SparkSession, base: str) -> DataFrame:
+    """Per mode over the dashboard window: the stacked bar height the chart shows,
+    the plain and the order-weighted mean risk."""
     return monitor.risk_by_mode(dashboard_window(spark, base))
 
 
@@ -62,6 +68,7 @@ VOLUME_VS_DISTANCE_SQL = f"SELECT doc_id, shipping_mode, avg_distance, order_cou
 
 
 def volume_vs_distance(spark: SparkSession, base: str) -> DataFrame:
+    """Order volume against mean distance for each document of the dashboard window."""
     return monitor.volume_vs_distance(dashboard_window(spark, base))
 
 
@@ -74,6 +81,8 @@ FROM ({DASHBOARD_WINDOW_SQL}) w
 
 
 def monitor_dashboard_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """Dashboard headline figures over the window: orders, plain and weighted risk,
+    last update and their display texts."""
     return monitor.dashboard_kpis(dashboard_window(spark, base))
 
 
@@ -85,6 +94,7 @@ SELECT 'statistics', count(*), max(batch_time), count(*) > 0 FROM batch_stats
 
 
 def sink_status(spark: SparkSession, base: str) -> DataFrame:
+    """Rows, newest time and health of the prediction and statistics sinks."""
     return monitor.sink_status(_log(spark, base), _stats(spark, base))
 
 
@@ -95,6 +105,8 @@ FROM prediction_log GROUP BY shipping_mode
 
 
 def mode_stats_predictions(spark: SparkSession, base: str) -> DataFrame:
+    """Share predicted late, mean distance and orders per mode over the whole
+    prediction log."""
     return monitor.mode_stats(_log(spark, base))
 
 
@@ -107,6 +119,7 @@ FROM prediction_log WHERE event_time IS NOT NULL GROUP BY 1, 2
 
 
 def daily_prediction_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Predicted-late counts and share per UTC day and mode, for trend monitoring."""
     g = _log(spark, base).where(F.col("event_time").isNotNull()).groupBy(
         F.to_date("event_time").alias("day"), "shipping_mode").agg(
         F.count(F.lit(1)).alias("orders"),
@@ -123,6 +136,7 @@ FROM batch_stats GROUP BY ALL HAVING count(*) >= 2
 
 
 def duplicate_stat_writes(spark: SparkSession, base: str) -> DataFrame:
+    """Statistics documents stored more than once by retried writes."""
     return monitor.duplicate_writes(_stats(spark, base))
 
 
@@ -136,4 +150,6 @@ FROM d GROUP BY 1, 2
 
 
 def hourly_stats_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Orders and order-weighted risk and distance per UTC hour and mode, retried
+    writes removed."""
     return monitor.hourly_rollup(_stats(spark, base))

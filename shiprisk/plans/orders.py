@@ -109,6 +109,8 @@ FROM order_lines GROUP BY category_id, category_name
 
 
 def category_late_rates(spark: SparkSession, base: str) -> DataFrame:
+    """Late share, order lines, quantity and sales per product category, to see which
+    categories run late."""
     return _orders(spark, base).groupBy("category_id", "category_name").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg("late_delivery_risk").alias("late_share"),
@@ -126,6 +128,8 @@ FROM order_lines GROUP BY shipping_mode, delivery_status
 
 
 def delay_days_by_mode_status(spark: SparkSession, base: str) -> DataFrame:
+    """Mean real against scheduled shipping days, mean and largest delay per
+    (shipping mode, delivery status)."""
     delay = F.col("days_for_shipping_real") - F.col("days_for_shipment_scheduled")
     return _orders(spark, base).groupBy("shipping_mode", "delivery_status").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -143,6 +147,8 @@ FROM order_lines GROUP BY 1, 2
 
 
 def monthly_late_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Late order lines and late share per UTC calendar month of the order date and
+    market."""
     g = _orders(spark, base).groupBy(
         F.trunc(F.to_date("order_date"), "month").alias("month"), "market").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -159,6 +165,8 @@ FROM order_lines GROUP BY market, order_region
 
 
 def late_share_by_market_region(spark: SparkSession, base: str) -> DataFrame:
+    """Late share and mean real and scheduled shipping days per destination market
+    and region."""
     g = _orders(spark, base).groupBy("market", "order_region").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("late_delivery_risk").cast("long").alias("late_rows"),

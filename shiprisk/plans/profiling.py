@@ -40,10 +40,14 @@ def describe_columns(spark: SparkSession, base: str) -> DataFrame:
 
 
 def null_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Missing values per column of the order table; NaN and empty text count as
+    values."""
     return profile.null_counts(_orders(spark, base))
 
 
 def correlation_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """Pearson correlation of every ordered pair of twelve numeric columns over
+    pairwise-complete rows, to spot redundant measures."""
     return profile.correlation_matrix(_orders(spark, base), CORRELATION_COLUMNS)
 
 
@@ -74,14 +78,20 @@ def _counts(spark, base):
 
 
 def histogram_bins(spark: SparkSession, base: str) -> DataFrame:
+    """Equal-width histogram counts (automatic width) for the distribution columns,
+    empty bins included."""
     return profile.histogram(_counts(spark, base))
 
 
 def density_curve(spark: SparkSession, base: str, points: int = 200) -> DataFrame:
+    """Gaussian kernel density on a grid of ``points`` from min to max for each
+    distribution column."""
     return profile.density_curve(_counts(spark, base), points)
 
 
 def box_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Box-plot figures for each distribution column: interpolated quartiles,
+    whiskers and the number of points beyond them."""
     return profile.box_stats(_counts(spark, base))
 
 

@@ -49,6 +49,8 @@ FROM score_requests
 
 
 def encode_shipping_mode(spark: SparkSession, base: str) -> DataFrame:
+    """The fixed serving code of each request's shipping mode (anything but the
+    four exact names encodes as 0)."""
     r = _requests(spark, base)
     return r.select("request_id", "shipping_mode", encode_mode("shipping_mode").alias("mode_code"))
 
@@ -67,6 +69,8 @@ SELECT request_id, len(v) = 0 AS valid, v AS violations FROM (
 
 
 def validate_score_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Every broken form limit per request, in rule order, and whether the request
+    is valid."""
     return validate_requests(_requests(spark, base)).select("request_id", "valid", "violations")
 
 

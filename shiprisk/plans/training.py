@@ -24,10 +24,12 @@ def _orders(spark, base):
 
 
 def delay_model_path(spark: SparkSession, base: str) -> str:
+    """Folder of the late-delivery model trained from the tables under ``base``."""
     return dataset_dir(spark, base, "delay_model")
 
 
 def tuned_model_path(spark: SparkSession, base: str) -> str:
+    """Folder of the tuned model trained from the tables under ``base``."""
     return dataset_dir(spark, base, "delay_model_tuned")
 
 
@@ -48,6 +50,8 @@ FROM order_lines WHERE shipping_mode IS NOT NULL GROUP BY shipping_mode
 
 
 def index_shipping_modes(spark: SparkSession, base: str) -> DataFrame:
+    """The shipping-mode index used as a feature: most frequent mode 0, ties by
+    code-point order."""
     return features.mode_index_table(_orders(spark, base))
 
 
@@ -60,6 +64,8 @@ FROM order_lines
 
 
 def keyed_train_test_split(spark: SparkSession, base: str) -> DataFrame:
+    """Train or test side of every order line by a seeded hash of its id, so the
+    split does not depend on partitioning or row order."""
     return keyed_split(_orders(spark, base).select("order_item_id"), "order_item_id")
 
 
@@ -184,6 +190,7 @@ SELECT CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(pos * (below + 0.5 * neg
 
 
 def rule_score_roc_auc(spark: SparkSession, base: str) -> DataFrame:
+    """Exact ROC AUC of the stand-in score against the late label, over all lines."""
     return roc_auc(rule_scores(_orders(spark, base)), "p_late", "late_delivery_risk")
 
 
@@ -201,6 +208,8 @@ SELECT (SELECT avg(CASE WHEN y = yhat THEN 1.0 ELSE 0.0 END) FROM s) AS accuracy
 
 
 def rule_score_classification_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Accuracy and support-weighted precision, recall and F1 of the stand-in
+    prediction against the late label."""
     return classification_metrics(rule_scores(_orders(spark, base)), "prediction", "late_delivery_risk")
 
 
@@ -213,6 +222,8 @@ FROM (SELECT order_item_id, (6 - days_for_shipment_scheduled) / 7.0 AS p FROM or
 
 
 def rule_risk_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Verdict, confidence and truncated risk percent of the stand-in score for
+    every order line."""
     s = rule_scores(_orders(spark, base))
     v = risk_verdict("p_late", "prediction")
     return s.select("order_item_id", "p_late", "prediction", v.getField("verdict").alias("verdict"),
