@@ -21,12 +21,16 @@ from shiprisk.session import path_exists
 
 FOREST_DEFAULTS = dict(numTrees=20, maxDepth=5, impurity="gini", maxBins=32,
                        bootstrap=True, featureSubsetStrategy="auto", seed=42)
+# Execution settings that leave the fitted trees unchanged: node ids are kept
+# with the data between levels and more nodes are split per pass, so deep
+# trees need fewer passes over the training rows.
+FOREST_EXECUTION = dict(cacheNodeIds=True, maxMemoryInMB=1024)
 TREES_GRID = [10, 20, 50]
 DEPTH_GRID = [5, 10, 15]
 
 
 def build_pipeline(**forest_params) -> Pipeline:
-    params = {**FOREST_DEFAULTS, **forest_params}
+    params = {**FOREST_DEFAULTS, **FOREST_EXECUTION, **forest_params}
     indexer = StringIndexer(inputCol="shipping_mode", outputCol="mode_index",
                             handleInvalid="keep", stringOrderType="frequencyDesc")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
