@@ -14,9 +14,16 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 def checked_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Return ``small`` marked for broadcast when it has at most ``max_rows``
-    rows, else unchanged. The count runs on the (small, derived) input only."""
-    n = small.count()
-    return F.broadcast(small) if n <= max_rows else small
+    rows, else unchanged.
+
+    The side is first checkpointed to the shared checkpoint folder, so it is
+    computed once for both the count and the join, and the join plan starts
+    from stored rows rather than from the lineage that derived them.
+    """
+    shared_root(small.sparkSession)
+    stored = small.checkpoint(eager=True)
+    n = stored.count()
+    return F.broadcast(stored) if n <= max_rows else stored
 
 
 def lookup_join(big: DataFrame, lookup: DataFrame, big_key: str, lookup_key: str,
