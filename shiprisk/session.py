@@ -84,7 +84,8 @@ def dataset_dir(spark: SparkSession, base: str, name: str) -> str:
     Models and lookups trained from a given set of tables are kept here, so a
     serving job finds the model its training job saved.
     """
-    tag = hashlib.md5(os.path.abspath(base).encode()).hexdigest()[:12]
+    where = base if "://" in base or base.startswith("file:") else os.path.abspath(base)
+    tag = hashlib.md5(where.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_root(spark)}/shiprisk/datasets/{tag}/{name}"
 
 
