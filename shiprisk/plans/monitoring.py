@@ -153,3 +153,17 @@ def hourly_stats_rollup(spark: SparkSession, base: str) -> DataFrame:
     """Orders and order-weighted risk and distance per UTC hour and mode, retried
     writes removed."""
     return monitor.hourly_rollup(_stats(spark, base))
+
+
+PREDICTION_LOG_REPLAYS_SQL = """
+SELECT event_time, quantity, distance, shipping_mode, late_risk_prediction, count(*) AS copies
+FROM prediction_log GROUP BY ALL HAVING count(*) >= 2
+"""
+
+
+def prediction_log_replays(spark: SparkSession, base: str) -> DataFrame:
+    """Rows of the prediction log stored more than once by at-least-once
+    appends (equal in every column, NULL equal to NULL), with their copies."""
+    cols = ["event_time", "quantity", "distance", "shipping_mode", "late_risk_prediction"]
+    g = _log(spark, base).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    return g.where(F.col("copies") >= 2)

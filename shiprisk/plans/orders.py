@@ -315,3 +315,21 @@ def late_share_by_payment_type(spark: SparkSession, base: str) -> DataFrame:
         F.avg("days_for_shipment_scheduled").alias("avg_days_scheduled"))
     return g.select("market", "payment_type", "rows", "late_rows",
                     (F.col("late_rows") / F.col("rows")).alias("late_share"), "avg_days_scheduled")
+
+
+LATE_SHARE_BY_SEGMENT_AND_MODE_SQL = """
+SELECT customer_segment, shipping_mode, count(*) AS rows, sum(late_delivery_risk)::BIGINT AS late_rows,
+  sum(late_delivery_risk) / count(*) AS late_share, avg(days_for_shipping_real) AS avg_days_real
+FROM order_lines GROUP BY customer_segment, shipping_mode
+"""
+
+
+def late_share_by_segment_and_mode(spark: SparkSession, base: str) -> DataFrame:
+    """Late share and mean real shipping days per (customer segment, shipping
+    mode), to see whether store segments differ in how modes perform."""
+    g = _orders(spark, base).groupBy("customer_segment", "shipping_mode").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("late_delivery_risk").cast("long").alias("late_rows"),
+        F.avg("days_for_shipping_real").alias("avg_days_real"))
+    return g.select("customer_segment", "shipping_mode", "rows", "late_rows",
+                    (F.col("late_rows") / F.col("rows")).alias("late_share"), "avg_days_real")
