@@ -26,9 +26,10 @@ def test_no_python_evaluation(spark, data_dir, job):
 
 def test_scan_reads_only_needed_columns(spark, data_dir):
     plan = _plan(orders.late_share_by_mode(spark, f"{data_dir}/sf0.001"))
-    schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
-    order_scan = [s for s in schemas if "late_delivery_risk" in s][0]
+    scans = re.findall(r"FileScan parquet \[([^\]]*)\]", plan)
+    order_scan = [s for s in scans if "late_delivery_risk" in s][0]
     assert "customer_email" not in order_scan and "product_image" not in order_scan
+    assert len(order_scan.split(",")) == 7
     assert "BroadcastHashJoin" in plan
 
 
