@@ -205,3 +205,23 @@ def load_order_export(spark: SparkSession, csv_path: str, out_dir: str) -> DataF
 
 
 INGEST_ORDER_EXPORT_SQL = "SELECT * FROM order_lines"
+
+
+FEED_RATE_BY_MINUTE_SQL = f"""
+WITH f AS (SELECT DISTINCT ON (feed_offset) feed_offset, received_at FROM order_feed),
+r AS (SELECT feed_offset FROM ({FEED_REJECTS_SQL}) x)
+SELECT date_trunc('minute', received_at) AS minute, count(*) AS lines,
+  count(r.feed_offset) AS rejected, count(r.feed_offset) / count(*) AS rejected_share
+FROM f LEFT JOIN r USING (feed_offset) GROUP BY 1
+"""
+
+
+def feed_rate_by_minute(spark: SparkSession, base: str) -> DataFrame:
+    """Feed positions received per UTC minute and the share of them that would
+    be quarantined, to size triggers and notice a silent or broken source."""
+    lines = collapse_replays(_feed(spark, base))
+    parsed = with_malformed_count(with_order_fields(lines.select("feed_offset", "received_at", "value")))
+    bad = ~F.col("is_json") | (F.col("n_malformed") > 0)
+    g = parsed.groupBy(F.date_trunc("minute", "received_at").alias("minute")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(bad).alias("rejected"))
+    return g.withColumn("rejected_share", F.col("rejected") / F.col("lines"))
