@@ -131,53 +131,53 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     values non-NULL and not NaN). NULL when fewer than two such rows remain or
     a side has zero variance on them.
 
-    Two scans, each a plain aggregation: the first finds per-column means, the
-    second groups rows by which columns are usable (a bitmask, at most
-    2^len(cols) groups and in practice a handful) and sums centred values,
-    their squares and cross products. Every pair's statistics are then the
-    sum over the masks that include both columns, so rows missing one value
-    drop out of exactly the pairs that need it.
+    One scan: rows are grouped by which columns are usable (a bitmask, at
+    most 2^len(cols) groups and in practice a handful), and each group keeps
+    its count, means, extremes and co-moments from Spark's mergeable
+    aggregates. A pair's statistics then combine the groups whose mask holds
+    both columns (the parallel-variance combination), so rows missing one
+    value drop out of exactly the pairs that need it.
     """
     k = len(cols)
     valid = [F.col(f"`{c}`").isNotNull() & ~F.isnan(F.col(f"`{c}`")) for c in cols]
-    means = df.agg(*[F.avg(F.when(v, F.col(f"`{c}`").cast("double"))).alias(f"_m{i}")
-                     for i, (c, v) in enumerate(zip(cols, valid))]).first()
-    cen = [F.when(v, F.col(f"`{c}`").cast("double") - F.lit(means[f"_m{i}"] or 0.0)).otherwise(0.0)
-           for i, (c, v) in enumerate(zip(cols, valid))]
-    raw = [F.when(v, F.col(f"`{c}`").cast("double")) for c, v in zip(cols, valid)]
+    x = [F.when(v, F.col(f"`{c}`").cast("double")) for c, v in zip(cols, valid)]
     mask = F.lit(0)
     for i, v in enumerate(valid):
         mask = mask + F.when(v, F.lit(1 << i)).otherwise(F.lit(0))
     aggs = [F.count(F.lit(1)).alias("n")]
     for i in range(k):
-        aggs += [F.sum(cen[i]).alias(f"s{i}"), F.min(raw[i]).alias(f"lo{i}"), F.max(raw[i]).alias(f"hi{i}")]
-        aggs += [F.sum(cen[i] * cen[j]).alias(f"p{i}_{j}") for j in range(i, k)]
+        aggs += [F.avg(x[i]).alias(f"m{i}"), F.min(x[i]).alias(f"lo{i}"), F.max(x[i]).alias(f"hi{i}")]
+        aggs += [F.coalesce(F.covar_samp(x[i], x[j]), F.lit(0.0)).alias(f"c{i}_{j}") for j in range(i, k)]
     by_mask = df.groupBy(mask.alias("mask")).agg(*aggs)
     # One row per (mask, pair) with both columns usable: a bounded table.
     pair_rows = []
     for i in range(k):
         for j in range(i, k):
-            use = (F.col("mask").bitwiseAND(F.lit((1 << i) | (1 << j))) == F.lit((1 << i) | (1 << j)))
-            pair_rows.append(F.when(use, F.struct(
-                F.lit(i).alias("i"), F.lit(j).alias("j"), F.col("n").alias("n"),
-                F.col(f"s{i}").alias("sa"), F.col(f"s{j}").alias("sb"),
-                F.col(f"p{i}_{i}").alias("saa"), F.col(f"p{j}_{j}").alias("sbb"),
-                F.col(f"p{i}_{j}").alias("sab"),
+            bits = (1 << i) | (1 << j)
+            pair_rows.append(F.when(F.col("mask").bitwiseAND(F.lit(bits)) == F.lit(bits), F.struct(
+                F.lit(i).alias("i"), F.lit(j).alias("j"), F.col("n").alias("nk"),
+                F.col(f"m{i}").alias("ma"), F.col(f"m{j}").alias("mb"),
+                (F.col(f"c{i}_{j}") * (F.col("n") - 1)).alias("cab"),
+                (F.col(f"c{i}_{i}") * (F.col("n") - 1)).alias("caa"),
+                (F.col(f"c{j}_{j}") * (F.col("n") - 1)).alias("cbb"),
                 F.col(f"lo{i}").alias("loa"), F.col(f"hi{i}").alias("hia"),
                 F.col(f"lo{j}").alias("lob"), F.col(f"hi{j}").alias("hib"))))
     pairs = by_mask.select(F.explode(F.array_compact(F.array(*pair_rows))).alias("p")).select("p.*")
-    tot = pairs.groupBy("i", "j").agg(
-        F.sum("n").alias("n"), F.sum("sa").alias("sa"), F.sum("sb").alias("sb"),
-        F.sum("saa").alias("saa"), F.sum("sbb").alias("sbb"), F.sum("sab").alias("sab"),
+    centre = pairs.groupBy("i", "j").agg(
+        F.sum("nk").alias("n"),
+        (F.sum(F.col("nk") * F.col("ma")) / F.sum("nk")).alias("ga"),
+        (F.sum(F.col("nk") * F.col("mb")) / F.sum("nk")).alias("gb"),
         F.min("loa").alias("loa"), F.max("hia").alias("hia"),
         F.min("lob").alias("lob"), F.max("hib").alias("hib"))
-    n = F.col("n").cast("double")
-    cov = F.col("sab") - F.col("sa") * F.col("sb") / n
-    va = F.col("saa") - F.col("sa") * F.col("sa") / n
-    vb = F.col("sbb") - F.col("sb") * F.col("sb") / n
+    da, db = F.col("ma") - F.col("ga"), F.col("mb") - F.col("gb")
+    moments = pairs.select("i", "j", "nk", "ma", "mb", "cab", "caa", "cbb")
+    tot = moments.join(centre, ["i", "j"]).groupBy("i", "j", "n", "loa", "hia", "lob", "hib").agg(
+        F.sum(F.col("cab") + F.col("nk") * da * db).alias("cab"),
+        F.sum(F.col("caa") + F.col("nk") * da * da).alias("caa"),
+        F.sum(F.col("cbb") + F.col("nk") * db * db).alias("cbb"))
     spread = (F.col("n") >= 2) & (F.col("hia") > F.col("loa")) & (F.col("hib") > F.col("lob"))
     r = F.when(spread & (F.col("i") == F.col("j")), F.lit(1.0)).when(
-        spread, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(va * vb))))
+        spread, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("cab") / F.sqrt(F.col("caa") * F.col("cbb")))))
     tot = tot.select("i", "j", r.alias("r"))
     names = F.array(*[F.lit(c) for c in cols])
     both_ways = tot.select(F.explode(F.array(
