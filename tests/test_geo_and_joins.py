@@ -102,3 +102,16 @@ def test_positions_spread_a_hot_key(spark):
     rows = out.collect()
     assert sorted(r["position"] for r in rows) == list(range(1, 9001))
     assert all((r["x"] == 7) == (r["position"] <= 3000) for r in rows)
+
+
+def test_lookup_above_broadcast_bound_still_joins(spark):
+    orders = spark.range(0, 3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("A")).otherwise(F.concat(F.lit("P"), (F.col("id") % 50).cast("string")))
+        .alias("order_city"), F.lit("S").alias("order_state"), F.lit("C").alias("order_country"), "id")
+    lookup = geo.resolved_places(_replies(spark))
+    small = geo.attach_coordinates(orders, lookup)
+    shuffled = geo.attach_coordinates(orders, lookup, max_broadcast_rows=0)
+    assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().sparkPlan().toString()
+    assert shuffled.count() == 3000
+    assert sorted(map(tuple, small.select("id", "dest_lat").collect())) == \
+        sorted(map(tuple, shuffled.select("id", "dest_lat").collect()))
