@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiprisk.session import run_dir
 
-MAX_CACHED_WORDS = 400_000
+MAX_CACHED_WORDS = 200_000
 
 
 class WordHashes(dict):
@@ -45,7 +45,7 @@ def text_bytes(column: pa.Array) -> list[bytes]:
     return [t or b"" for t in column.cast(pa.large_binary()).to_pylist()]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that one holds about ``limit`` bytes of ``column``."""
     for batch in batches:
         sizes = batch.column(column)

@@ -24,7 +24,7 @@ from shiprisk.sources.tables import read_table
 # A space before a visible character always starts a new token, so text may be cut there.
 _ODD_SPACE = re.compile(r" (?!\S)")
 _WORD_START = re.compile(r" (?=\S)")
-MAX_CACHED_CHUNKS = 400_000
+MAX_CACHED_CHUNKS = 300_000
 
 
 class ByteLevelEncoder:
