@@ -22,9 +22,9 @@ ORDER_FIELDS = [
     ("Sales", "sales", "double"),
 ]
 
-# ISO-8601 date-time: date, 'T', time with seconds and an optional fraction,
-# then an optional zone designator (Z or an hour offset).
-ISO_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})?$"
+# ISO-8601 date-time: date, 'T', time with optional seconds and fraction,
+# then an optional zone designator (Z or an offset in hours, or hours and minutes).
+ISO_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
 
 
 def _wire_schema(all_variant: bool) -> str:
@@ -42,12 +42,19 @@ WIRE_SCHEMA = _wire_schema(all_variant=False)
 RAW_SCHEMA = _wire_schema(all_variant=True)
 # "NaN" or "Infinity" sent as text in a number field is text, hence NULL.
 JSON_OPTIONS = {"allowNonNumericNumbers": "false"}
+STRICT_OPTIONS = {**JSON_OPTIONS, "allowSingleQuotes": "false"}
 
 
 def is_json_object(value) -> Column:
-    """True when the text is one JSON object, else false (NULL text included)."""
+    """True when the whole text is one JSON object, else false (NULL text included).
+
+    A parser stops at the end of the first value, so the text is read as the only
+    value inside another object: anything before or after it is then an error.
+    """
     v = F.col(value) if isinstance(value, str) else value
-    return F.coalesce(F.json_object_keys(v).isNotNull(), F.lit(False))
+    around = F.from_json(F.concat(F.lit('[{"line":'), v, F.lit("}]")), "array<map<string,string>>", STRICT_OPTIONS)
+    alone = (F.size(around) == 1) & (F.size(F.get(around, 0)) == 1)
+    return F.coalesce(v.rlike(r"^\s*\{") & alone, F.lit(False))
 
 
 def variant_text(v: Column) -> Column:
@@ -59,8 +66,9 @@ def parse_event_time(text) -> Column:
     """ISO-8601 text to a timestamp: no zone means UTC, a zone is converted;
     anything else is NULL (never an error)."""
     t = F.col(text) if isinstance(text, str) else text
-    zoned = t.rlike(r"(Z|[+-]\d{2}:?\d{2})$")
-    explicit = F.when(zoned, t).otherwise(F.concat(t, F.lit("Z")))
+    zoned = t.rlike(r"T.*(Z|[+-]\d{2}(:?\d{2})?)$")
+    whole = F.regexp_replace(t, r"(T\d{2}:\d{2})(?=Z|[+-]|$)", "$1:00")
+    explicit = F.when(zoned, whole).otherwise(F.concat(whole, F.lit("Z")))
     return F.when(t.rlike(ISO_DATETIME_PATTERN), explicit.try_cast("timestamp"))
 
 

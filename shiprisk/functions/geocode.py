@@ -12,25 +12,30 @@ from pyspark.sql import functions as F
 
 from shiprisk.functions.feed import is_json_object
 
-REPLY_SCHEMA = "struct<features: array<struct<geometry: struct<coordinates: array<double>>>>>"
+REPLY_SCHEMA = "struct<features: array<variant>>"
+
+
+def _number(feature: Column, path: str) -> Column:
+    """The JSON number at ``path``; NULL for any other type."""
+    v = F.try_variant_get(feature, path, "variant")
+    return F.when(F.schema_of_variant(v).rlike("^(BIGINT|DOUBLE|DECIMAL)"), F.try_variant_get(feature, path, "double"))
 
 
 def parse_reply(status, body) -> Column:
     """Struct (is_json, n_features, lat, lon) of one stored reply.
 
     lat and lon come from the first feature when the HTTP status is 200 and
-    its coordinates hold at least two numbers; otherwise both are NULL.
+    its coordinates start with two numbers; otherwise both are NULL.
     """
     s = F.col(status) if isinstance(status, str) else status
     b = F.col(body) if isinstance(body, str) else body
     ok = is_json_object(b)
     features = F.from_json(b, REPLY_SCHEMA).getField("features")
-    coords = F.get(features, 0).getField("geometry").getField("coordinates")
-    usable = ok & (s == 200) & (F.size(coords) >= 2) \
-        & F.get(coords, 0).isNotNull() & F.get(coords, 1).isNotNull()
+    lon, lat = (_number(F.get(features, 0), f"$.geometry.coordinates[{i}]") for i in (0, 1))
+    usable = ok & (s == 200) & lon.isNotNull() & lat.isNotNull()
     return F.struct(
         ok.alias("is_json"),
         F.when(ok & features.isNotNull(), F.size(features)).cast("int").alias("n_features"),
-        F.when(usable, F.get(coords, 1)).alias("lat"),
-        F.when(usable, F.get(coords, 0)).alias("lon"),
+        F.when(usable, lat).alias("lat"),
+        F.when(usable, lon).alias("lon"),
     )

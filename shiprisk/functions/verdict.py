@@ -20,9 +20,9 @@ def risk_verdict(p_late, prediction) -> Column:
 
 
 def percent_text(share) -> Column:
-    """0.4125 -> "41.25%" (two decimals)."""
+    """0.4125 -> "41.25%" (two decimals); NULL stays NULL."""
     s = F.col(share) if isinstance(share, str) else share
-    return F.format_string("%.2f%%", s * 100)
+    return F.when(s.isNotNull(), F.format_string("%.2f%%", s * 100))
 
 
 def clock_text(ts) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
@@ -31,11 +31,14 @@ DEPTH_GRID = [5, 10, 15]
 
 def build_pipeline(**forest_params) -> Pipeline:
     params = {**FOREST_DEFAULTS, **FOREST_EXECUTION, **forest_params}
-    indexer = StringIndexer(inputCol="shipping_mode", outputCol="mode_index",
+    indexer = StringIndexer(inputCol="shipping_mode", outputCol="mode_code",
                             handleInvalid="keep", stringOrderType="frequencyDesc")
+    # A plain number instead of a category: trees limit the number of categories,
+    # and misspelt modes can exceed any limit.
+    number = SQLTransformer(statement="SELECT *, mode_code + 0.0D AS mode_index FROM __THIS__")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     forest = RandomForestClassifier(featuresCol="features", labelCol=LABEL, **params)
-    return Pipeline(stages=[indexer, assembler, forest])
+    return Pipeline(stages=[indexer, number, assembler, forest])
 
 
 def model_inputs(rows: DataFrame) -> DataFrame:
@@ -53,7 +56,7 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     out = model.transform(model_inputs(rows))
     return out.withColumn("p_late", vector_to_array("probability").getItem(1)) \
               .withColumn("prediction", F.col("prediction").cast("int")) \
-              .drop("features", "rawPrediction", "probability")
+              .drop("mode_code", "features", "rawPrediction", "probability")
 
 
 def save_model(model: PipelineModel, path: str) -> str:

@@ -59,9 +59,12 @@ def describe_columns(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
         long = df.select(F.inline(F.array(*[
             F.struct(F.lit(name).alias("column"), F.col(f"`{name}`").cast("double").alias("v"))
             for name in numeric])))
-        parts.append(long.groupBy("column").agg(
+        found = long.groupBy("column").agg(
             F.count("v").alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("stddev"),
-            F.min("v").alias("min_value"), F.max("v").alias("max_value"),
+            F.min("v").alias("min_value"), F.max("v").alias("max_value"))
+        names = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, numeric))).alias("column"))
+        parts.append(names.join(found, "column", "left").select(  # an empty table has its columns too
+            "column", F.coalesce("n", F.lit(0)).alias("n"), "mean", "stddev", "min_value", "max_value",
             F.lit(None).cast("string").alias("min_text"), F.lit(None).cast("string").alias("max_text")))
     if text:
         aggs, structs = [], []

@@ -122,20 +122,17 @@ def export_orders_json_lines(spark: SparkSession, base: str, out_dir: str | None
     """Write parsed feed orders as JSON lines and read them back, keyed by
     feed position.
 
-    Each file line is one JSON object ``{"feed_offset": n, "order": {...}}``
-    whose ``order`` is the wire object: the eight original field names, only
-    non-NULL fields, the time as zone-less ISO-8601 UTC text.
+    Each file line is one order in the feed's own format: the eight original
+    field names, only non-NULL fields, the time as zone-less ISO-8601 UTC text;
+    a stream can read the files as they are. Positions are not in the files, so
+    the lines read back are matched to them by text, equal lines in any order.
     """
     out_dir = out_dir or run_dir(spark, "orders_json")
-    orders = feed_orders(spark, base)
-    line = to_json_line(*PARSED_COLUMNS)
-    keyed = orders.select(F.concat(F.lit('{"feed_offset": '), F.col("feed_offset").cast("string"),
-                                   F.lit(', "order": '), line, F.lit("}")).alias("value"))
-    files.write_json_lines(keyed, out_dir)
-    back = files.read_lines(spark, out_dir)
-    # A JSON object read into a text field comes back as its JSON text.
-    rec = F.from_json("value", "feed_offset bigint, order string")
-    return back.select(rec.getField("feed_offset").alias("feed_offset"), rec.getField("order").alias("line"))
+    orders = feed_orders(spark, base).select("feed_offset", to_json_line(*PARSED_COLUMNS).alias("line"))
+    files.write_json_lines(orders.select(F.col("line").alias("value")), out_dir)
+    back = files.read_lines(spark, out_dir).withColumnRenamed("value", "line")
+    nth = F.row_number().over(Window.partitionBy("line").orderBy(F.lit(0)))
+    return orders.withColumn("nth", nth).join(back.withColumn("nth", nth), ["line", "nth"]).select("feed_offset", "line")
 
 
 FEED_EVENT_LAG_SQL = f"""

@@ -9,6 +9,12 @@ from shiprisk.sources import files
 from shiprisk.streaming.feed import distinct_positions, parse_feed, run_to_end
 
 
+MODE_TOTALS_SCHEMA = ("shipping_mode string, orders bigint, orders_with_distance bigint, avg_distance double, "
+                      "total_sales double, first_order_ts timestamp, last_order_ts timestamp")
+HOURLY_LOG_SCHEMA = ("window_start timestamp, shipping_mode string, orders bigint, avg_distance double, "
+                     "batch_id bigint")
+
+
 def mode_totals(parsed: DataFrame) -> DataFrame:
     """Per-mode running totals of parsed JSON orders."""
     return parsed.where("is_json").groupBy("shipping_mode").agg(
@@ -55,7 +61,7 @@ def run_hourly_stats(lines: DataFrame, out_dir: str, checkpoint: str, trigger: d
 
 def current_hourly_stats(spark: SparkSession, out_dir: str) -> DataFrame:
     """Newest version of each (hour, mode) row in the change log."""
-    log = spark.read.parquet(out_dir)
+    log = files.read_sink(spark, out_dir, HOURLY_LOG_SCHEMA, "parquet")
     latest = F.max_by(F.struct("orders", "avg_distance"), "batch_id")
     g = log.groupBy("window_start", "shipping_mode").agg(latest.alias("_v"))
     return g.select("window_start", "shipping_mode", F.col("_v.orders").alias("orders"),
