@@ -32,8 +32,8 @@ def with_unit(docs: DataFrame, units: int) -> DataFrame:
     fine = -(-units // coarse)
     bounds = F.array(*(F.lit(m).cast("long") for m in marks))
     at = F.greatest(F.size(F.filter(bounds, lambda b: b <= F.col("doc_id"))), F.lit(1))
-    low, high = F.get(bounds, at - 1), F.get(bounds, F.least(at, F.lit(len(marks) - 1)))
-    part = F.floor((F.col("doc_id").cast("double") - low) / F.greatest(high - low, F.lit(1)) * fine)
+    low, high = (F.get(bounds, i).cast("double") for i in (at - 1, F.least(at, F.lit(len(marks) - 1))))
+    part = F.floor((F.col("doc_id").cast("double") - low) / F.greatest(high - low, F.lit(1.0)) * fine)
     return docs.withColumn("unit", (at * fine + F.least(F.greatest(part, F.lit(0)), F.lit(fine - 1))).cast("int"))
 
 

@@ -49,7 +49,7 @@ def best_in_bucket(query: np.ndarray, query_id: int, floor: float, ids: np.ndarr
                    lengths: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The bucket's ``k`` best ids and scores for a query, of those scoring ``floor`` or more."""
     own = float(np.sqrt(query @ query))
-    cosine = floor / (own * lengths[0]) if own and lengths[0] else (1.0 if floor <= 0 else np.inf)
+    cosine = floor / (own * lengths[0]) if own and lengths[0] else (-1.0 if floor <= 0 else np.inf)
     if cosine > 1 + 1e-9:
         return ids[:0], lengths[:0]
     keep = slice(None)
