@@ -100,7 +100,8 @@ def feed_rejects(spark: SparkSession, base: str, out_dir: str | None = None) ->
     """Quarantine unusable lines (one row per feed position) into a rejects
     table and return it."""
     out_dir = out_dir or run_dir(spark, "feed_rejects")
-    rejects = reject_reasons(collapse_replays(_feed(spark, base)))
+    # Only rejects are shuffled to collapse their replays, not the text of the whole feed.
+    rejects = collapse_replays(reject_reasons(_feed(spark, base)))
     rejects.write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir)
 
@@ -216,9 +217,9 @@ FROM f LEFT JOIN r USING (feed_offset) GROUP BY 1
 def feed_rate_by_minute(spark: SparkSession, base: str) -> DataFrame:
     """Feed positions received per UTC minute and the share of them that would
     be quarantined, to size triggers and notice a silent or broken source."""
-    lines = collapse_replays(_feed(spark, base))
-    parsed = with_malformed_count(with_order_fields(lines.select("feed_offset", "received_at", "value")))
+    lines = _feed(spark, base).select("feed_offset", "received_at", "value")
     bad = ~F.col("is_json") | (F.col("n_malformed") > 0)
-    g = parsed.groupBy(F.date_trunc("minute", "received_at").alias("minute")).agg(
-        F.count(F.lit(1)).alias("lines"), F.count_if(bad).alias("rejected"))
+    positions = collapse_replays(with_malformed_count(with_order_fields(lines)).select(
+        "feed_offset", F.date_trunc("minute", "received_at").alias("minute"), bad.alias("bad")))
+    g = positions.groupBy("minute").agg(F.count(F.lit(1)).alias("lines"), F.count_if("bad").alias("rejected"))
     return g.withColumn("rejected_share", F.col("rejected") / F.col("lines"))
