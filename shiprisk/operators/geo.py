@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiprisk.functions.geo import haversine_km, place_key
@@ -98,40 +98,22 @@ def unresolved_places(lookup: DataFrame, replies: DataFrame) -> DataFrame:
                       "last_status")
 
 
-def merge_replies(lookup: DataFrame | None, ledger: DataFrame | None,
-                  replies: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge a batch of replies into the place lookup; returns (lookup, ledger).
+def merge_replies(replies: DataFrame, batch: Column, path: str) -> DataFrame:
+    """Merge replies into the place lookup kept under ``path`` and return the lookup.
 
-    The ledger holds the reply ids already merged, so replaying a batch adds
-    nothing. Per place the newest success (by requested_at, then reply_id)
-    supplies the point; a failure never erases a stored point. Because the
-    combination is a max and a count of new replies, batch boundaries do not
-    change the final table.
+    ``batch`` names the arrival batch of each reply. The store holds one row per batch and
+    place, in a partition per batch that a replay of the whole batch overwrites, so merging
+    again changes nothing. Per place the newest success (by requested_at, then reply_id)
+    supplies the point; a failure never erases one. All of it is maxima and sums, so batch
+    boundaries do not change the lookup.
     """
-    parsed = parse_replies(replies).select("reply_id", "place", "requested_at", "lat", "lon")
-    if ledger is not None:
-        parsed = parsed.join(ledger.select("reply_id"), "reply_id", "left_anti")
-    success_order = F.when(F.col("lat").isNotNull(), F.struct("requested_at", "reply_id"))
-    batch = parsed.groupBy("place").agg(
-        F.max_by(F.struct("lat", "lon", "requested_at", "reply_id"), success_order).alias("_s"),
-        F.max("requested_at").alias("last_attempt_at"),
+    success = F.when(F.col("lat").isNotNull(), F.struct("requested_at", "reply_id", "lat", "lon"))
+    merged = parse_replies(replies).withColumn("batch", batch).groupBy("batch", "place").agg(
+        F.max(success).alias("success"), F.max("requested_at").alias("last_attempt_at"),
         F.count(F.lit(1)).alias("attempts"))
-    batch = batch.select(
-        "place", F.col("_s.lat").alias("lat"), F.col("_s.lon").alias("lon"),
-        F.col("_s.requested_at").alias("last_success_at"),
-        F.col("_s.reply_id").alias("last_success_id"),
-        "last_attempt_at", "attempts")
-    new_ids = parsed.select("reply_id")
-    if lookup is None:
-        return batch, new_ids
-    both = lookup.unionByName(batch)
-    best = F.max_by(F.struct("lat", "lon", "last_success_at", "last_success_id"),
-                    F.when(F.col("lat").isNotNull(), F.struct("last_success_at", "last_success_id")))
-    merged = both.groupBy("place").agg(
-        best.alias("_s"), F.max("last_attempt_at").alias("last_attempt_at"),
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
+    places = replies.sparkSession.read.schema(merged.schema).parquet(path).groupBy("place").agg(
+        F.max("success").alias("success"), F.max("last_attempt_at").alias("last_attempt_at"),
         F.sum("attempts").alias("attempts"))
-    merged = merged.select("place", F.col("_s.lat").alias("lat"), F.col("_s.lon").alias("lon"),
-                           F.col("_s.last_success_at").alias("last_success_at"),
-                           F.col("_s.last_success_id").alias("last_success_id"),
-                           "last_attempt_at", "attempts")
-    return merged, ledger.unionByName(new_ids) if ledger is not None else new_ids
+    return places.select("place", "success.lat", "success.lon", F.col("success.requested_at").alias("last_success_at"),
+                         "last_attempt_at", "attempts")

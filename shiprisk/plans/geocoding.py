@@ -163,28 +163,10 @@ FROM p GROUP BY place
 
 def place_lookup_upsert(spark: SparkSession, base: str, batch_days: int = 7,
                         out_dir: str | None = None) -> DataFrame:
-    """Merge the stored replies into the place lookup in arrival batches of
-    ``batch_days`` days of requested_at, then replay the last batch to show the
-    merge is idempotent. Each version of the lookup and of the merged-reply
-    ledger is written out, which also cuts the lineage between batches."""
-    out_dir = out_dir or run_dir(spark, "place_lookup_upsert")
-    replies = _replies(spark, base)
-    day = F.floor(F.unix_seconds("requested_at") / F.lit(86400 * batch_days))
-    bounds = replies.agg(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
-    lookup = ledger = None
-    batches = [] if bounds["lo"] is None else list(range(int(bounds["lo"]), int(bounds["hi"]) + 1))
-    for i, b in enumerate(batches + batches[-1:]):
-        part = replies.where(day == F.lit(b))
-        lookup, ledger = geo.merge_replies(lookup, ledger, part)
-        lookup.write.mode("overwrite").parquet(f"{out_dir}/lookup/v{i}")
-        ledger.write.mode("overwrite").parquet(f"{out_dir}/ledger/v{i}")
-        lookup = spark.read.parquet(f"{out_dir}/lookup/v{i}")
-        ledger = spark.read.parquet(f"{out_dir}/ledger/v{i}")
-    if lookup is None:
-        return spark.createDataFrame([], "place string, lat double, lon double, "
-                                     "last_success_at timestamp, last_attempt_at timestamp, attempts bigint")
-    return lookup.select("place", "lat", "lon", "last_success_at", "last_attempt_at",
-                         F.col("attempts").cast("long").alias("attempts"))
+    """Merge the stored replies into the place lookup, in arrival batches of
+    ``batch_days`` days of requested_at that a rerun overwrites."""
+    batch = F.floor(F.unix_seconds("requested_at") / F.lit(86400 * batch_days))
+    return geo.merge_replies(_replies(spark, base), batch, out_dir or run_dir(spark, "place_lookup_upsert"))
 
 
 def export_place_lookup_csv(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:

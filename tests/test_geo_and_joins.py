@@ -55,24 +55,20 @@ def test_unresolved_places_last_status(spark):
     assert got == {"D, S, C": (2, 1, 200), "Q, S, C": (1, 0, None)}
 
 
-def _merge_all(replies, batches):
-    lookup = ledger = None
-    for b in batches:
-        lookup, ledger = geo.merge_replies(lookup, ledger, replies.where(F.col("reply_id").isin(b)))
-    return {tuple(r) for r in lookup.select("place", "lat", "lon", "last_success_at", "last_attempt_at",
-                                            "attempts").collect()}
-
-
-def test_merge_replies_order_free_and_idempotent(spark):
-    replies = _replies(spark)
-    one = _merge_all(replies, [[1, 2, 3, 4, 5, 6, 7]])
-    split = _merge_all(replies, [[1, 4], [2, 5, 6], [3, 7]])
-    replayed = _merge_all(replies, [[1, 2, 3], [4, 5, 6, 7], [4, 5, 6, 7], [1, 2, 3]])
-    assert one == split == replayed
-    rows = {r[0]: r for r in one}
+def test_merged_replies_do_not_depend_on_batches_or_replays(spark, tmp_out):
+    replies, late = _replies(spark), F.col("reply_id") > 3
+    def rows(lookup):
+        return {tuple(r) for r in lookup.collect()}
+    one = rows(geo.merge_replies(replies, F.lit(0), f"{tmp_out}/one"))
+    assert one == rows(geo.merge_replies(replies, F.col("reply_id") % 3, f"{tmp_out}/three"))
+    for part in (~late, late, late, ~late):
+        replayed = geo.merge_replies(replies.where(part), late.cast("int"), f"{tmp_out}/replayed")
+    assert one == rows(replayed)
+    places = {r[0]: r for r in one}
     # A later failure never erases a stored point.
-    assert rows["B, S, C"][1:3] == (2.0, 1.0) and rows["B, S, C"][5] == 2
-    assert rows["D, S, C"][1] is None and rows["D, S, C"][3] is None
+    assert places["B, S, C"][1:3] == (2.0, 1.0) and places["B, S, C"][5] == 2
+    assert places["D, S, C"][1] is None and places["D, S, C"][3] is None
+    assert geo.merge_replies(replies.limit(0), F.lit(0), f"{tmp_out}/none").count() == 0
 
 
 def test_zip_join_independent_of_partitioning(spark):

@@ -19,7 +19,7 @@ def broken_service(place):
     raise TimeoutError("no answer")
 
 
-def test_only_new_places_are_fetched_and_merged(spark):
+def test_only_new_places_are_fetched_and_merged(spark, tmp_out):
     places = spark.createDataFrame([("A, S, C",), ("B, S, C",), ("B, S, C",), ("X, S, C",), (None,)],
                                    "place_key string")
     lookup = spark.createDataFrame([("A, S, C", 1.0, 2.0)], "place string, lat double, lon double")
@@ -27,7 +27,7 @@ def test_only_new_places_are_fetched_and_merged(spark):
     assert sorted(r[0] for r in todo.collect()) == ["B, S, C", "X, S, C"]
     replies = with_reply_ids(fetch_replies(todo, fake_service, concurrency=5, partitions=2), 1000).persist()
     assert sorted(r["place"] for r in replies.collect()) == ["B, S, C", "X, S, C"]
-    merged, _ = geo.merge_replies(None, None, replies)
+    merged = geo.merge_replies(replies, F.lit(0), tmp_out)
     got = {r["place"]: r["lat"] for r in merged.collect()}
     assert got == {"B, S, C": float(ord("B") % 90), "X, S, C": None}
     assert replies.where(F.col("http_status") == 503).count() == 1
