@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -204,10 +206,14 @@ def long_values(df: DataFrame, cols: list[str]) -> DataFrame:
     return stacked.where(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
-def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
-    """(column, value, cnt): repeated values combined map-side, so a value that
-    fills a third of the table becomes one row."""
-    return long_values(df, cols).groupBy("column", "value").agg(F.count(F.lit(1)).alias("cnt"))
+def value_counts(df: DataFrame, cols: list[str], num_partitions: int | None = None) -> DataFrame:
+    """(column, value, cnt, part): repeated values combined map-side, so a value that
+    fills a third of the table becomes one row. The counts are stored once, in
+    ranges of (column, value) numbered by ``part``, for every later step to use."""
+    shared_root(df.sparkSession)
+    counts = long_values(df, cols).groupBy("column", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    by = [num_partitions] if num_partitions else []
+    return counts.repartitionByRange(*by, "column", "value").withColumn("part", F.spark_partition_id()).checkpoint()
 
 
 def cumulative_counts(counts: DataFrame, num_partitions: int | None = None) -> DataFrame:
@@ -215,10 +221,9 @@ def cumulative_counts(counts: DataFrame, num_partitions: int | None = None) -> D
     (column, value, cnt) table, via range partitioning and per-partition
     offsets rather than a single ordered window. The partitioned rows are
     checkpointed so that every later use sees the same partition ids."""
-    spark = counts.sparkSession
-    shared_root(spark)
-    n = num_partitions or spark.sparkContext.defaultParallelism
-    ranged = (counts.repartitionByRange(n, "column", "value")
+    shared_root(counts.sparkSession)
+    by = [num_partitions] if num_partitions else []
+    ranged = (counts.repartitionByRange(*by, "column", "value")
                     .withColumn("_pid", F.spark_partition_id())
                     .checkpoint(eager=True))
     w = (Window.partitionBy("_pid", "column").orderBy("value")
@@ -235,27 +240,28 @@ def cumulative_counts(counts: DataFrame, num_partitions: int | None = None) -> D
 
 def exact_quantiles(counts: DataFrame, probs: list[float]) -> DataFrame:
     """Linearly interpolated quantiles (position p·(n−1) of the sorted values)
-    per column of a (column, value, cnt) table: (column, n, q_0, q_1, ...)."""
-    ranked = cumulative_counts(counts)
-    sizes = counts.groupBy("column").agg(F.sum("cnt").alias("n"))
+    per column of ``value_counts``: (column, n, q_0, q_1, ...). The totals of the
+    ranges tell which of them hold a wanted rank; only those are counted through."""
+    # One row per column and range: small.
+    totals = counts.groupBy("column", "part").agg(F.sum("cnt").alias("rows"))
+    earlier = Window.partitionBy("column").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = totals.withColumn("before", F.coalesce(F.sum("rows").over(earlier), F.lit(0)))
+    sizes = totals.groupBy("column").agg(F.sum("rows").alias("n"))
     # Target ranks: for each p the two neighbouring 0-based positions.
-    targets = sizes.select("column", "n", F.posexplode(F.array(*[F.lit(p) for p in probs]))
-                           .alias("qi", "p"))
-    targets = targets.withColumn("pos", F.col("p") * (F.col("n") - 1)) \
-        .withColumn("k_lo", F.floor("pos")).withColumn("k_hi", F.ceil("pos"))
+    targets = sizes.select("column", "n", F.posexplode(F.array(*[F.lit(p) for p in probs])).alias("qi", "p")) \
+        .withColumn("pos", F.col("p") * (F.col("n") - 1)).withColumn("k_lo", F.floor("pos"))
     ends = targets.select("column", "qi", "pos", "k_lo",
-                          F.explode(F.array("k_lo", "k_hi")).alias("k")).distinct()
-    # Bounded side: (columns x quantiles x 2) rows.
-    hit = ranked.join(F.broadcast(ends), "column").where(
-        (F.col("cum_before") <= F.col("k")) & (F.col("k") < F.col("cum_before") + F.col("cnt")))
-    picked = hit.groupBy("column", "qi", "pos", "k_lo").agg(
-        F.max_by("value", F.col("k") == F.col("k_lo")).alias("v_lo"),
-        F.max_by("value", F.col("k") != F.col("k_lo")).alias("v_hi_raw"),
-        F.count(F.lit(1)).alias("_m"))
-    q = picked.select("column", "qi", F.when(
-        F.col("_m") == 1, F.col("v_lo")).otherwise(
-        F.col("v_lo") + (F.col("pos") - F.col("k_lo")) * (F.col("v_hi_raw") - F.col("v_lo")))
-        .alias("q"))
+                          F.explode(F.array_distinct(F.array("k_lo", F.ceil("pos")))).alias("k"))
+    wanted = ranges.join(F.broadcast(ends), "column").where(
+        (F.col("before") <= F.col("k")) & (F.col("k") < F.col("before") + F.col("rows"))).drop("rows")
+    smaller = Window.partitionBy("column", "part").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    inside = counts.join(F.broadcast(wanted.select("column", "part").distinct()), ["column", "part"], "left_semi") \
+        .withColumn("inner", F.coalesce(F.sum("cnt").over(smaller), F.lit(0)))
+    rank = F.col("k") - F.col("before") - F.col("inner")
+    hit = inside.join(F.broadcast(wanted), ["column", "part"]).where((rank >= 0) & (rank < F.col("cnt")))
+    low = F.max(F.when(F.col("k") == F.col("k_lo"), F.col("value")))
+    q = hit.groupBy("column", "qi", "pos", "k_lo").agg(low.alias("low"), F.max("value").alias("high")).select(
+        "column", "qi", (F.col("low") + (F.col("pos") - F.col("k_lo")) * (F.col("high") - F.col("low"))).alias("q"))
     wide = q.groupBy("column").pivot("qi", list(range(len(probs)))).agg(F.first("q"))
     return sizes.join(wide, "column", "left").select(
         "column", "n", *[F.col(str(i)).alias(f"q_{i}") for i in range(len(probs))])
@@ -355,14 +361,23 @@ def density_curve(counts: DataFrame, points: int = 200) -> DataFrame:
     grid = grid.select("column", "n", "h", "point",
                        (F.col("vmin") + (F.col("vmax") - F.col("vmin")) * F.col("point")
                         / F.lit(points - 1)).alias("x"))
-    # The grid is columns x points rows (a fixed bound); every distinct value
-    # meets the points of its own column only.
-    joined = counts.join(F.broadcast(grid), "column")
-    z = (F.col("x") - F.col("value")) / F.col("h")
-    kern = F.col("cnt") * F.exp(-0.5 * z * z) / F.lit(math.sqrt(2 * math.pi))
-    dens = joined.groupBy("column", "point", "x", "n", "h").agg(F.sum(kern).alias("_k"))
-    return dens.select("column", F.col("point").cast("int").alias("point"), "x",
-                       (F.col("_k") / (F.col("n") * F.col("h"))).alias("density"))
+
+    def kernel_sums(batches):
+        sums = {}
+        for rows in batches:
+            for (column, low, high, h), own in rows.groupby(["column", "vmin", "vmax", "h"]):
+                x = low + (high - low) * np.arange(points) / (points - 1)
+                z = (x - own["value"].to_numpy()[:, None]) / h
+                sums[column] = sums.get(column, 0) + own["cnt"].to_numpy() @ np.exp(-0.5 * z * z)
+        for column, total in sums.items():
+            yield pd.DataFrame({"column": column, "point": np.arange(points), "part_sum": total})
+
+    # Each task returns one sum per column and grid point, however many values it read.
+    sums = counts.join(F.broadcast(params), "column").select("column", "value", "cnt", "vmin", "vmax", "h") \
+        .mapInPandas(kernel_sums, "column string, point int, part_sum double") \
+        .groupBy("column", "point").agg(F.sum("part_sum").alias("total"))
+    return sums.join(F.broadcast(grid), ["column", "point"]).select(
+        "column", "point", "x", (F.col("total") / (F.col("n") * F.col("h") * math.sqrt(2 * math.pi))).alias("density"))
 
 
 def box_stats(counts: DataFrame, k: float = 1.5) -> DataFrame:
