@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiprisk.models.features import FEATURES, LABEL, fill_features
-from shiprisk.session import path_exists
+from shiprisk.session import mark_complete, path_exists
 
 FOREST_DEFAULTS = dict(numTrees=20, maxDepth=5, impurity="gini", maxBins=32,
                        bootstrap=True, featureSubsetStrategy="auto", seed=42)
@@ -61,6 +61,7 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def save_model(model: PipelineModel, path: str) -> str:
     model.write().overwrite().save(path)
+    mark_complete(SparkSession.active(), path)
     return path
 
 

@@ -15,7 +15,7 @@ from shiprisk.models import features, forest
 from shiprisk.models.split import fold_of, keyed_split
 from shiprisk.operators.metrics import classification_metrics, roc_auc
 from shiprisk.plans.geocoding import ENRICHED_ORDERS_SQL, enriched_orders
-from shiprisk.session import dataset_dir, path_exists, run_dir
+from shiprisk.session import dataset_dir, is_complete, run_dir
 from shiprisk.sources.tables import read_table
 
 
@@ -86,7 +86,7 @@ def fit_delay_model(spark: SparkSession, base: str, path: str | None = None) ->
 def ensure_delay_model(spark: SparkSession, base: str) -> str:
     """Path of the saved model for these tables, training it first if absent."""
     path = delay_model_path(spark, base)
-    if not path_exists(spark, f"{path}/metadata"):
+    if not is_complete(spark, path):
         fit_delay_model(spark, base, path)
     return path
 
@@ -155,14 +155,10 @@ def model_reload_consistency(spark: SparkSession, base: str) -> DataFrame:
     model = forest.train_forest(rows.where(F.col("split") == "train"))
     path = forest.save_model(model, run_dir(spark, "reload_check"))
     reloaded = forest.load_model(spark, path)
-    test = rows.where(F.col("split") == "test").withColumn("_row", F.monotonically_increasing_id())
-    test = test.persist()
-    a = forest.score(model, test).select("_row", F.col("p_late").alias("p1"), F.col("prediction").alias("y1"))
-    b = forest.score(reloaded, test).select("_row", F.col("p_late").alias("p2"), F.col("prediction").alias("y2"))
-    j = a.join(b, "_row", "full")
-    return j.agg(F.count(F.lit(1)).alias("rows_scored"),
-                 F.count_if(~(F.col("p1").eqNullSafe(F.col("p2")) & F.col("y1").eqNullSafe(F.col("y2"))))
-                 .alias("rows_differ"))
+    once = forest.score(model, rows.where(F.col("split") == "test")).drop("mode_index") \
+        .withColumnsRenamed({"p_late": "first_p", "prediction": "first_prediction"})
+    same = F.col("p_late").eqNullSafe(F.col("first_p")) & F.col("prediction").eqNullSafe(F.col("first_prediction"))
+    return forest.score(reloaded, once).agg(F.count(F.lit(1)).alias("rows_scored"), F.count_if(~same).alias("rows_differ"))
 
 
 def score_order_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -172,6 +168,16 @@ def score_order_lines(spark: SparkSession, base: str) -> DataFrame:
     return forest.score(model, rows).select("order_item_id", "p_late", "prediction")
 
 
+def predicted_late_by_mode(spark: SparkSession, base: str) -> DataFrame:
+    """Share of order lines that the saved model predicts late, and how far they
+    travel, by shipping mode. Lines without a distance are left out of its mean."""
+    model = forest.load_model(spark, ensure_delay_model(spark, base))
+    rows = features.training_columns(enriched_orders(spark, base)).withColumn("known_km", F.col("distance_km"))
+    return forest.score(model, rows).groupBy("shipping_mode").agg(
+        F.avg("prediction").alias("avg_risk"), F.avg("known_km").alias("avg_distance"),
+        F.count(F.lit(1)).alias("order_count"))
+
+
 # A stand-in score that needs no model: the fewer days scheduled, the higher
 # the risk. It lets metric code be checked against SQL.
 def rule_scores(orders: DataFrame) -> DataFrame:

@@ -106,6 +106,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Leave an empty marker in a folder whose contents are all written."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_COMPLETE")
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker).close()
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, f"{path}/_COMPLETE")
+
+
 def path_is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a single file (not a folder)."""
     jvm = spark.sparkContext._jvm

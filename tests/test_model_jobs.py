@@ -73,3 +73,10 @@ def test_train_summary(spark, base):
     n = spark.read.parquet(f"{base}/order_lines.parquet").count()
     assert r["train_rows"] + r["test_rows"] == n
     assert all(0 <= r[k] <= 1 for k in ("roc_auc", "accuracy", "weighted_precision", "weighted_recall", "f1"))
+
+
+def test_predicted_late_share_counts_every_line(spark, base):
+    scored = training.score_order_lines(spark, base).agg({"prediction": "sum", "*": "count"}).first()
+    rows = training.predicted_late_by_mode(spark, base).collect()
+    assert sum(r["order_count"] for r in rows) == scored["count(1)"]
+    assert round(sum(r["avg_risk"] * r["order_count"] for r in rows)) == scored["sum(prediction)"]
