@@ -48,16 +48,15 @@ def with_positions(df: DataFrame, order_cols: list[str], position_col: str = "po
     ``order_cols`` are interchangeable, so their relative positions may vary
     between runs.
     """
-    spark = df.sparkSession
-    shared_root(spark)
-    n = num_partitions or spark.sparkContext.defaultParallelism
+    shared_root(df.sparkSession)
+    by = [num_partitions] if num_partitions else []
     # A row id taken before the exchange breaks ties, so that a run of equal
     # keys (say, many copies of one row) is spread over several ranges
     # instead of landing in one task. Equal rows are interchangeable, so the
     # tie order does not change the result.
     keyed = df.withColumn("_tie", F.monotonically_increasing_id())
     order = list(order_cols) + ["_tie"]
-    ranged = (keyed.repartitionByRange(n, *order)
+    ranged = (keyed.repartitionByRange(*by, *order)
                    .sortWithinPartitions(*order)
                    .drop("_tie")
                    .withColumn("_rid", F.monotonically_increasing_id())
