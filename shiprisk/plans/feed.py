@@ -184,20 +184,18 @@ def ingest_order_export(spark: SparkSession, base: str, out_dir: str | None = No
     return load_order_export(spark, f"{out_dir}/csv", out_dir)
 
 
-def load_order_export(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
-    """Typed order table from a header CSV export; bad lines go to ``rejects``.
+def load_order_export(spark: SparkSession, csv_path: str, out_dir: str, escaped_breaks: bool = True) -> DataFrame:
+    """Typed order table from a header CSV export; bad lines go to ``rejects``
+    with their file and line number.
 
     Two scans of the text, one per output, rather than caching the whole
     export. Both scans parse every field, so short and long lines are caught.
+    Turn ``escaped_breaks`` off for exports that hold backslashes as they are.
     """
-    names = [f.name for f in ORDER_LINES_SCHEMA.fields]
-    raw = files.read_csv(spark, csv_path, ORDER_LINES_SCHEMA, rejects_col="_corrupt")
-    # Referencing every column keeps the parser checking the full field list.
-    line = F.coalesce(F.col("_corrupt"), F.to_json(F.struct(*names))).alias("line")
-    raw.where(F.col("_corrupt").isNotNull()).select(line) \
+    files.csv_rejects(spark, csv_path, ORDER_LINES_SCHEMA, f"{out_dir}/line_counts") \
         .write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    again = files.read_csv(spark, csv_path, ORDER_LINES_SCHEMA, rejects_col="_corrupt")
-    again.where(F.col("_corrupt").isNull()).drop("_corrupt") \
+    rows = files.read_csv(spark, csv_path, ORDER_LINES_SCHEMA, rejects_col="_corrupt", escaped_breaks=escaped_breaks)
+    rows.where(F.col("_corrupt").isNull()).drop("_corrupt") \
         .write.mode("overwrite").parquet(f"{out_dir}/table")
     return spark.read.parquet(f"{out_dir}/table")
 

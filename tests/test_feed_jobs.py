@@ -2,13 +2,17 @@
 
 import datetime as dt
 import json
+import os
 import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shiprisk.functions.feed import ISO_DATETIME_PATTERN, ORDER_FIELDS, parse_orders
 from shiprisk.plans import feed
+from shiprisk.sources import files
 from shiprisk.sources.tables import ORDER_LINES_SCHEMA
 
 NUMBER_KINDS = {"int": (int,), "double": (int, float)}
@@ -96,5 +100,33 @@ def test_ingest_quarantines_bad_lines(spark, tmp_out, data_dir):
     table = feed.load_order_export(spark, f"{tmp_out}/csv", f"{tmp_out}/out")
     assert table.count() == 1
     rejects = spark.read.parquet(f"{tmp_out}/out/rejects").collect()
-    assert sorted(r["line"] for r in rejects) == sorted([bad1, bad2])
+    assert sorted((r["line_number"], r["line"]) for r in rejects) == [(2, bad1), (3, bad2)]
+    assert all(r["file"].endswith("part-bad.csv") for r in rejects)
     assert table.schema == ORDER_LINES_SCHEMA or [f.name for f in table.schema] == names
+
+
+def test_reject_numbers_count_lines_across_file_blocks(spark, tmp_out):
+    # Made-up lines; small splits cut the one file into many blocks.
+    lines = ["id,name"] + [f"{i},n{i}" if i % 7 else f"no number {i}" for i in range(2, 400)]
+    os.makedirs(f"{tmp_out}/csv")
+    with open(f"{tmp_out}/csv/orders.csv", "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    schema = T.StructType.fromDDL("id int, name string")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        found = files.csv_rejects(spark, f"{tmp_out}/csv", schema, f"{tmp_out}/staging").collect()
+        assert spark.read.parquet(f"{tmp_out}/staging").select("block").distinct().count() > 3
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r["line_number"], r["line"]) for r in found) == [(i, f"no number {i}") for i in range(7, 400, 7)]
+
+
+def test_ingest_keeps_rows_whose_text_breaks_lines(spark, tmp_out, data_dir):
+    rows = spark.read.parquet(f"{data_dir}/sf0.001/order_lines.parquet").limit(20)
+    odd = rows.withColumn("product_name", F.lit("two\nlines\r\nand \\n a \\\\ slash\\"))
+    files.write_csv(odd, f"{tmp_out}/csv")
+    table = feed.load_order_export(spark, f"{tmp_out}/csv", f"{tmp_out}/out")
+    assert table.count() == 20
+    assert table.exceptAll(odd).count() == 0
+    assert spark.read.parquet(f"{tmp_out}/out/rejects").count() == 0
