@@ -1,9 +1,9 @@
 """Near-duplicate documents by HyperMinHash signatures, confirmed on full shingle sets.
 
 A document's shingle hashes fall into buckets; each bucket keeps its smallest hash as a
-leading-zero count and a few mantissa bits. Bands of these registers propose links, an
-estimate that allows for chance collisions of registers drops the hopeless ones, and what
-hangs together is compared on the full sets.
+leading-zero count and a few mantissa bits. Bands of these registers, among documents of
+about the same length, propose links; an estimate that allows for chance collisions of
+registers drops the hopeless ones, and what hangs together is compared on the full sets.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ BUCKETS = 1 << BUCKET_BITS
 MANTISSA_BITS = 10
 BAND = 8              # registers per band; 32 bands miss a similarity of 0.85 once in 25,000
 LOOSE = 0.5           # estimated similarity that keeps two documents in one comparison
+MARGIN = 0.1          # what two estimates may be off together
+MAX_LEADERS = 1024    # per band and round
 BLOCK_SHINGLES = 2_000_000  # shingles compared in one task
 
 
@@ -47,6 +49,27 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     return out
 
 
+# For each register, an order of its own in which it looks for a filled one to copy.
+_LENDERS = np.random.default_rng(7).permuted(np.tile(np.arange(BUCKETS, dtype=np.uint16), (BUCKETS, 1)), axis=1)
+
+
+def filled(regs: np.ndarray) -> np.ndarray:
+    """Registers in which empty ones copy others, so that two short texts also agree in each as
+    often as they are similar, and not in whole bands because of one common shingle."""
+    full, empty = np.flatnonzero(regs), np.flatnonzero(regs == 0)
+    if len(full) and len(empty):
+        regs = regs.copy()
+        regs[empty] = regs[full[_LENDERS[np.ix_(empty, full)].argmin(axis=1)]]
+    return regs
+
+
+def length_classes(n_shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Two classes per set, often the same. Sets whose sizes allow a similarity of ``percent``
+    share one; a class spans sizes up to the third power of that ratio."""
+    steps = np.log(np.maximum(n_shingles, 1)) / -np.log(min(percent, 99) / 100)
+    return np.floor(np.stack([steps, steps + 1 + 1e-9], axis=1) / 2).astype(np.uint64)
+
+
 def estimated_similarity(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
     """Jaccard similarity from rows of registers, less the matches that chance explains.
     The chance term is HyperMinHash's approximation for sets larger than the bucket count."""
@@ -56,25 +79,29 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.
     return (((a == b) & both).sum(1) - chance).clip(0) / np.maximum(either.sum(1), 1)
 
 
-def _signatures(docs: DataFrame, words: int) -> DataFrame:
+def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per document: the number of shingles, a digest of their set (null if empty), its
-    registers and a key per band that holds any."""
+    registers and a key per band and length class."""
     def sign(batches):
         hashes = WordHashes()
         for batch in slices(batches, "text"):
             sets = [shingle_set(t, hashes, words) for t in text_bytes(batch.column("text"))]
             regs = np.stack([registers(s) for s in sets])
-            halves = regs.view(np.uint64).reshape(len(sets), BUCKETS // BAND, -1)
+            sizes = np.array([len(s) for s in sets])
+            halves = np.stack([filled(r) for r in regs]).view(np.uint64).reshape(len(sets), BUCKETS // BAND, -1)
             keys = np.broadcast_to(np.arange(BUCKETS // BAND, dtype=np.uint64), halves.shape[:2])
             for i in range(halves.shape[2]):
                 keys = mix(keys + halves[:, :, i], i)
-            used = halves.any(axis=2)
+            classes = length_classes(sizes, percent)
+            keys = mix(keys[:, None, :] + mix(classes)[:, :, None])
+            used = np.broadcast_to((np.stack([sizes > 0, (sizes > 0) & (classes[:, 0] != classes[:, 1])], axis=1))[:, :, None],
+                                   keys.shape)
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+                batch.column("doc_id"), pa.array(sizes, pa.int64()),
                 pa.array([np.int64(np.uint64(xxhash.xxh3_64_intdigest(s.tobytes())).view(np.int64)) if len(s) else None
                           for s in sets], pa.int64()),
                 pa.array([r.tobytes() for r in regs], pa.binary()),
-                pa.ListArray.from_arrays(pa.array(np.cumsum([0, *used.sum(1)]), pa.int32()),
+                pa.ListArray.from_arrays(pa.array(np.cumsum([0, *used.sum((1, 2))]), pa.int32()),
                                          pa.array(keys[used].view(np.int64)))],
                 names=["doc_id", "n_shingles", "vertex", "registers", "bands"])
 
@@ -82,16 +109,16 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(sign, f"doc_id {kind}, n_shingles long, vertex long, registers binary, bands array<long>")
 
 
-def _likely_links(classes: DataFrame) -> DataFrame:
-    """Links from every member of a band to one member chosen at random per band, as far as
-    their registers agree; a band of any size gives no more links than it has members."""
-    band = classes.select("vertex", F.explode("bands").alias("band"))
-    leader = (band.groupBy("band").agg(F.min(F.struct(F.xxhash64("vertex", "band"), "vertex")).alias("least"),
-                                       F.count("*").alias("members"))
-              .filter("members > 1").select("band", F.col("least.vertex").alias("leader")))
-    pairs = band.join(leader, "band").filter("vertex <> leader").select("vertex", "leader").distinct()
+def _likely_links(classes: DataFrame, percent: int) -> DataFrame:
+    """Links between members of a band, as far as their registers agree.
+
+    Every member is compared with a leader chosen at random per band. Who is close to it is
+    done: anything similar to such a member is linked with the leader too. The others choose
+    further leaders among themselves, more in each round, until each was close to one or led.
+    """
+    loose = max(0.0, min(LOOSE, percent / 100 - 0.3))
+    close = loose + (1 - percent / 100) + MARGIN
     own = classes.select("vertex", "n_shingles", "registers")
-    both = pairs.join(own, "vertex").join(own.toDF("leader", "leader_shingles", "leader_registers"), "leader")
 
     def estimate(batches):
         for b in batches:
@@ -99,10 +126,30 @@ def _likely_links(classes: DataFrame) -> DataFrame:
                 x, y = (np.frombuffer(b"".join(b.column(c).to_pylist()), np.uint16).reshape(-1, BUCKETS)
                         for c in ("registers", "leader_registers"))
                 near = estimated_similarity(x, y, b.column("n_shingles").to_numpy(), b.column("leader_shingles").to_numpy())
-                yield pa.RecordBatch.from_arrays([b.column("vertex"), b.column("leader")],
-                                                 names=["a", "b"]).filter(pa.array(near >= LOOSE))
-
-    return both.mapInArrow(estimate, "a long, b long")
+                yield pa.RecordBatch.from_arrays(
+                    [b.column("vertex"), b.column("leader"), pa.array(near >= loose), pa.array(near >= close), b.column("bands")],
+                    names=["a", "b", "near", "done", "bands"])
+
+    waiting, links, leaders = classes.select("vertex", F.explode("bands").alias("band")), None, 1
+    while True:
+        order = F.xxhash64("vertex", "band", F.lit(leaders))
+        slot = F.pmod(order, F.lit(leaders)) if leaders > 1 else F.lit(0)
+        led = (waiting.groupBy("band", slot.alias("slot")).agg(F.min(F.struct(order, "vertex")).alias("least"), F.count("*").alias("n"))
+               .groupBy("band").agg(F.collect_list("least.vertex").alias("leaders"), F.sum("n").alias("members"))
+               .filter("members > 1").select("band", "leaders"))
+        pairs = (waiting.join(led, "band")
+                 .select("vertex", F.explode("leaders").alias("leader"),
+                         F.when(~F.array_contains("leaders", F.col("vertex")), F.col("band")).alias("band"))
+                 .filter("vertex <> leader").groupBy("vertex", "leader").agg(F.collect_list("band").alias("bands")))
+        both = pairs.join(own, "vertex").join(own.toDF("leader", "leader_shingles", "leader_registers"), "leader")
+        found = store(both.mapInArrow(estimate, "a long, b long, near boolean, done boolean, bands array<long>"), "likely-links")
+        near = found.filter("near").select("a", "b")
+        links = near if links is None else links.unionAll(near)
+        waiting = (found.select(F.col("a").alias("vertex"), "done", F.explode("bands").alias("band"))
+                   .groupBy("vertex", "band").agg(F.max("done").alias("done")).filter("not done").select("vertex", "band"))
+        if waiting.isEmpty():
+            return links
+        waiting, leaders = store(waiting, "waiting"), min(8 * leaders, MAX_LEADERS)
 
 
 def linked_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -147,7 +194,7 @@ def _confirmed(sets: DataFrame, percent: int) -> DataFrame:
 def _links(docs: DataFrame, classes: DataFrame, words: int, percent: int, block_shingles: int) -> DataFrame:
     """Confirmed links. A cluster too large for one task is compared in blocks first; then
     whatever is outside its largest component meets every block."""
-    clusters = components(_likely_links(classes))
+    clusters = components(_likely_links(classes, percent))
     members = clusters.join(classes.select("vertex", "n_shingles", "sample_id"), "vertex")
     blocks = members.groupBy("root").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("blocks"))
     members = (members.join(blocks, "root")
@@ -192,7 +239,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     repeat an id; a null id never becomes a component's id unless all its members lack one.
     """
     slim = docs.select(F.col(key).alias("doc_id"), F.col(text).cast("string").alias("text"))
-    signed = store(_signatures(slim, words), "signatures")
+    signed = store(_signatures(slim, words, percent), "signatures")
     classes = signed.filter("vertex is not null").groupBy("vertex").agg(
         F.min("doc_id").alias("sample_id"), F.first("n_shingles").alias("n_shingles"),
         F.first("registers").alias("registers"), F.first("bands").alias("bands"))

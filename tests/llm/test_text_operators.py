@@ -126,6 +126,16 @@ def test_near_duplicates_match_all_pairs(docs, rows, block):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_near_copies_meet_among_longer_texts_that_quote_them(spark):
+    rng = random.Random(11)
+    words = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    notice = words(62)
+    rows = [(i, " ".join(words(60) + notice + words(60))) for i in range(10, 6010)]
+    rows += [(0, " ".join(notice)), (1, " ".join(notice[:-3] + words(3)))]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=3, percent=85)
+    assert [tuple(r) for r in got.filter("component_id <> doc_id").select("doc_id", "component_id").collect()] == [(1, 0)]
+
+
 def test_mix_meets_its_targets(docs):
     docs = docs.filter("length(text) < 10000 or text is null")  # one document longer than a gap can miss it
     got = mixing.mix_sources(docs).collect()
