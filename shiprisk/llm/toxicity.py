@@ -78,11 +78,14 @@ class ToxicityModel:
         A segment with sum S is expected about n * exp(-scale * S) times among n words."""
         n = len(words)
         values = np.fromiter(map(scores.__getitem__, words), dtype=np.float64, count=n)
-        seen = set()
-        for at in np.flatnonzero(values > 0).tolist():  # a repeated word is evidence once
-            if words[at] in seen:
+        spent = {}
+        for at in np.flatnonzero(values > 0).tolist():
+            # A repeated word is evidence once, until the drift has used up what it gave: up to
+            # there the first occurrence still adds to a segment that goes on here.
+            if at < spent.get(words[at], 0):
                 values[at] = -DRIFT
-            seen.add(words[at])
+            else:
+                spent[words[at]] = at + 1 + values[at] / DRIFT
         expected = math.log(max(n, 1))
         kept = [s for s in maximal_segments(values) if self.scale * s[2] > expected] if n and values.max() > 0 else []
         return sum(self.scale * s[2] - expected for s in kept), kept

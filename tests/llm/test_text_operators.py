@@ -171,6 +171,19 @@ def test_segments_are_those_of_the_definition():
     assert toxicity.maximal_segments(scores) == [(0, 1, 4.0), (2, 3, 3.0), (4, 11, 7.0)]
 
 
+def test_each_toxic_passage_counts_on_its_own_words():
+    # Made-up words stand for toxic ones.
+    bad = [b"bad%d" % i for i in range(8)]
+    model = toxicity.ToxicityModel({w: 3.0 for w in bad})
+    plain = [b"plain"] * 60
+    scattered = [w for b in bad for w in (b, *plain)]
+    find = lambda words: [s[:2] for s in model.evidence(words, toxicity.WordScores(model.odds))[1]]
+    n = len(scattered)
+    assert find(scattered) == []
+    assert find(scattered + bad + 2 * plain + bad) == [(n, n + 8), (n + 128, n + 136)]
+    assert find(bad[:1] * 50) == []
+
+
 def test_classifiers_on_held_out_documents(spark, data_dir):
     base = f"{data_dir}/sf0.1"
     labels = spark.read.parquet(f"{base}/labels.parquet")
