@@ -202,6 +202,12 @@ def test_empty_tables_give_empty_results(spark):
         assert found.count() == 0
 
 
+def test_pipeline_returns_the_tokens_themselves(spark):
+    docs = spark.createDataFrame([(1, "some words to train on", "en", "a", 22)], SCHEMA)
+    (got,) = corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()
+    assert Tokenizer.from_file(TOKENIZER).decode(got.ids[:-1]) == "some words to train on"
+
+
 def test_pipeline_stages_keep_the_documents_columns(spark, docs, data_dir):
     kept = docs
     for _, stage in corpus_pipeline.STAGES[1:4]:
