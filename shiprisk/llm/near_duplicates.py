@@ -21,7 +21,7 @@ from shiprisk.sources.tables import read_table
 BUCKET_BITS = 8
 BUCKETS = 1 << BUCKET_BITS
 MANTISSA_BITS = 10
-BAND = 8              # registers per band; 32 bands miss a similarity of 0.85 once in 25,000
+MISSED = 1 / 25_000   # share of pairs just similar enough that may have no band in common
 LOOSE = 0.5           # estimated similarity that keeps two documents in one comparison
 MARGIN = 0.1          # what two estimates may be off together
 MAX_LEADERS = 1024    # per band and round
@@ -63,6 +63,15 @@ def filled(regs: np.ndarray) -> np.ndarray:
     return regs
 
 
+def band_width(percent: int) -> int:
+    """Most registers per band with which no more than ``MISSED`` of the pairs at a similarity
+    of ``percent`` share none."""
+    fits = [n for n in range(1, BUCKETS + 1) if (1 - (percent / 100) ** n) ** (BUCKETS // n) <= MISSED]
+    if not fits or percent > 100:
+        raise ValueError(f"percent must be 4 to 100, not {percent}")
+    return fits[-1]
+
+
 def length_classes(n_shingles: np.ndarray, percent: int) -> np.ndarray:
     """Two classes per set, often the same. Sets whose sizes allow a similarity of ``percent``
     share one; a class spans sizes up to the third power of that ratio."""
@@ -82,16 +91,19 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.
 def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per document: the number of shingles, a digest of their set (null if empty), its
     registers and a key per band and length class."""
+    width = band_width(percent)
+    count = BUCKETS // width
+
     def sign(batches):
         hashes = WordHashes()
         for batch in slices(batches, "text"):
             sets = [shingle_set(t, hashes, words) for t in text_bytes(batch.column("text"))]
             regs = np.stack([registers(s) for s in sets])
             sizes = np.array([len(s) for s in sets])
-            halves = np.stack([filled(r) for r in regs]).view(np.uint64).reshape(len(sets), BUCKETS // BAND, -1)
-            keys = np.broadcast_to(np.arange(BUCKETS // BAND, dtype=np.uint64), halves.shape[:2])
-            for i in range(halves.shape[2]):
-                keys = mix(keys + halves[:, :, i], i)
+            bands = np.stack([filled(r) for r in regs])[:, :count * width].reshape(len(sets), count, width)
+            keys = np.broadcast_to(np.arange(count, dtype=np.uint64), bands.shape[:2])
+            for i in range(width):
+                keys = mix(keys + bands[:, :, i], i)
             classes = length_classes(sizes, percent)
             keys = mix(keys[:, None, :] + mix(classes)[:, :, None])
             used = np.broadcast_to((np.stack([sizes > 0, (sizes > 0) & (classes[:, 0] != classes[:, 1])], axis=1))[:, :, None],
@@ -230,7 +242,7 @@ def _links(docs: DataFrame, classes: DataFrame, words: int, percent: int, block_
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text",
                     block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
-    """Group documents whose sets of ``words``-word shingles overlap by ``percent`` or more.
+    """Group documents whose sets of ``words``-word shingles overlap by ``percent`` (4 to 100) or more.
 
     Words are compared without regard to A-Z case. Returns a row per document: ``doc_id``,
     ``n_shingles``, ``component_id`` (the smallest id reachable over links) and ``kept``

@@ -136,6 +136,20 @@ def test_near_copies_meet_among_longer_texts_that_quote_them(spark):
     assert [tuple(r) for r in got.filter("component_id <> doc_id").select("doc_id", "component_id").collect()] == [(1, 0)]
 
 
+def test_near_duplicates_are_found_at_low_similarity(spark):
+    rng = random.Random(12)
+    words = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    rows = []
+    for i in range(20):
+        shared = words(720)
+        rows += [(2 * i, " ".join(shared + words(280))), (2 * i + 1, " ".join(shared + words(280)))]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=3, percent=55)
+    assert sorted(r.doc_id for r in got.filter("kept").collect()) == list(range(0, 40, 2))
+    for percent in (10, 50, 80, 85, 95):
+        width = near_duplicates.band_width(percent)
+        assert (1 - (percent / 100) ** width) ** (near_duplicates.BUCKETS // width) <= 1 / 25_000
+
+
 def test_mix_meets_its_targets(docs):
     docs = docs.filter("length(text) < 10000 or text is null")  # one document longer than a gap can miss it
     got = mixing.mix_sources(docs).collect()
