@@ -2,7 +2,7 @@
 
 Whole copies that a source's target allows for every document are certain. For the rest,
 documents queue by random odds divided by their inclusion odds, and are taken from the
-front until the source's word budget is spent.
+front; one that overruns the source's word budget is passed over, until none left fits.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from shiprisk.llm.common import store
 from shiprisk.sources.tables import read_table
 
 QUEUE_BUCKETS = 4096
+SMALL_GAP = 1000  # words that single documents of fitting sizes make up
 
 
 def word_count(text: str) -> Column:
@@ -56,8 +57,8 @@ def _queue_place(inclusion: Column, seed: int, key: str) -> Column:
 
 
 def sampling_plan(sized: DataFrame, weights: tuple[float, ...], share: float, limit: float, seed: int, key: str) -> DataFrame:
-    """One row per source: its target, the copies every document gets, the queue place up to
-    which documents get one more, and single documents behind it that fill the last gap."""
+    """One row per source: its target, the copies every document gets, the runs of the queue in
+    which documents up to a size get one more, and single documents that fill the last gap."""
     targets = (source_targets(sized, weights, share, limit)
                .withColumn("ratio", F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0)))
                .withColumn("certain", F.floor(F.col("ratio") + 1e-12))
@@ -67,31 +68,56 @@ def sampling_plan(sized: DataFrame, weights: tuple[float, ...], share: float, li
     queue = (sized.filter("size > 0").join(targets, "src")
              .withColumn("place", _queue_place(F.col("inclusion"), seed, key))
              .withColumn("bucket", F.floor(F.col("place") * QUEUE_BUCKETS))
-             .select("src", "budget", "size", "place", "bucket"))
-
-    # Coarse queue first: only the bucket in which the budget runs out is looked at in order.
-    buckets = queue.groupBy("src", "budget", "bucket").agg(F.sum("size").alias("words"))
+             .select("src", "size", "place", "bucket"))
+
+    state = targets.select("src", F.col("budget").alias("gap"), F.lit(-1.0).alias("at"),
+                           F.expr("cast(array() as array<struct<after: double, upto: double, most: double>>)").alias("runs"),
+                           F.expr("cast(array() as array<double>)").alias("fill"))
+    while True:
+        fitting = queue.join(state, "src").filter("place > at and size <= gap and not array_contains(fill, place)")
+        if fitting.isEmpty():
+            return store(targets.join(state.select("src", "runs", "fill"), "src"), "sampling-plan")
+        state = store(_fill_gap(queue, store(_next_run(fitting, state), "sampling-run")), "sampling-gaps")
+
+
+def _next_run(fitting: DataFrame, state: DataFrame) -> DataFrame:
+    """Take the documents that fit, in queue order, up to the one that overruns the gap. That
+    one is passed over: the next run starts behind it."""
+    # Coarse queue first: only the bucket in which the gap runs out is looked at in order.
+    buckets = fitting.groupBy("src", "gap", "bucket").agg(F.sum("size").alias("words"))
     up_to = Window.partitionBy("src").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
-    last = (buckets.withColumn("after", F.sum("words").over(up_to)).filter("after > budget").groupBy("src")
-            .agg(F.min_by(F.struct("bucket", (F.col("after") - F.col("words")).alias("before")), "bucket").alias("b"))
-            .select("src", "b.*"))
+    sums = buckets.withColumn("after", F.sum("words").over(up_to))
+    last = (sums.groupBy("src").agg(
+        F.sum("words").alias("all_words"),
+        F.min(F.when(F.col("after") > F.col("gap"), F.struct("bucket", (F.col("after") - F.col("words")).alias("before")))).alias("b"))
+        .select("src", "all_words", "b.*"))
     in_order = Window.partitionBy("src").orderBy("place").rangeBetween(Window.unboundedPreceding, 0)
-    cut = (queue.join(last, ["src", "bucket"])
+    cut = (fitting.select("src", "gap", "bucket", "place", "size").join(last.drop("all_words"), ["src", "bucket"])
            .withColumn("after", F.col("before") + F.sum("size").over(in_order))
-           .groupBy("src").agg(F.min(F.when(F.col("after") > F.col("budget"), F.col("place"))).alias("cut"),
-                               F.first("budget").alias("budget"),
-                               F.coalesce(F.max(F.when(F.col("after") <= F.col("budget"), F.col("after"))),
+           .groupBy("src").agg(F.min(F.when(F.col("after") > F.col("gap"), F.col("place"))).alias("cut"),
+                               F.coalesce(F.max(F.when(F.col("after") <= F.col("gap"), F.col("after"))),
                                           F.first("before")).alias("spent")))
-
-    # Behind the cut, the first document of each size that still fits may close the gap.
-    spare = (queue.drop("budget").join(cut, "src").withColumn("gap", F.col("budget") - F.col("spent"))
-             .filter("place >= cut and size <= gap").groupBy("src", "gap", "size").agg(F.min("place").alias("place")))
-    fill = spare.groupBy("src").agg(F.expr("""
+    run = F.struct(F.col("at").alias("after"), F.coalesce("cut", F.lit(2.0)).alias("upto"), F.col("gap").alias("most"))
+    return (state.join(last.select("src", "all_words"), "src", "left").join(cut, "src", "left")
+            .select("src", (F.col("gap") - F.coalesce("spent", "all_words", F.lit(0))).alias("gap"),
+                    F.when(F.col("all_words").isNull(), F.col("at")).otherwise(F.coalesce("cut", F.lit(2.0))).alias("at"),
+                    F.when(F.col("all_words").isNull(), F.col("runs")).otherwise(F.array_append("runs", run)).alias("runs"),
+                    "fill"))
+
+
+def _fill_gap(queue: DataFrame, state: DataFrame) -> DataFrame:
+    """Close small gaps with the first document of each size behind the last run, longest first."""
+    spare = (queue.join(state.filter(F.col("gap") <= SMALL_GAP), "src")
+             .filter("place > at and size <= gap and not array_contains(fill, place)")
+             .groupBy("src", "gap", "size").agg(F.min("place").alias("place")))
+    more = spare.groupBy("src").agg(F.expr("""
         aggregate(reverse(array_sort(collect_list(struct(size, place)))),
                   named_struct('gap', first(gap), 'taken', cast(array() as array<double>)),
-                  (a, s) -> if(s.size <= a.gap, named_struct('gap', a.gap - s.size, 'taken', array_append(a.taken, s.place)), a),
-                  a -> a.taken)""").alias("fill"))
-    return store(targets.join(cut.select("src", "cut"), "src", "left").join(fill, "src", "left"), "sampling-plan")
+                  (a, s) -> if(s.size <= a.gap, named_struct('gap', a.gap - s.size, 'taken', array_append(a.taken, s.place)), a))
+        """).alias("more"))
+    return state.join(more, "src", "left").select(
+        "src", F.coalesce("more.gap", "gap").alias("gap"), "at", "runs",
+        F.when(F.col("more").isNull(), F.col("fill")).otherwise(F.concat("fill", "more.taken")).alias("fill"))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, limit: float = 2.0,
@@ -109,8 +135,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     rest = [c for c in docs.columns if c not in ("size", "source_size", "target", "copies", "taken")]
     rows = docs.select(*rest, _source_key(source).alias("src"), word_count(text).alias("size"))
     place = _queue_place(F.col("inclusion"), seed, key)
-    extra = (F.col("budget") > 0) & (F.col("cut").isNull() | (place < F.col("cut"))
-                                     | F.coalesce((F.col("size") > 0) & F.array_contains("fill", place), F.lit(False)))
+    in_run = F.exists("runs", lambda r: (place > r["after"]) & (place < r["upto"]) & (F.col("size") <= r["most"])
+                      & ((F.col("size") > 0) | (r["after"] < 0)))
+    extra = in_run | ((F.col("size") > 0) & F.array_contains("fill", place))
     return (rows.join(plan, "src").withColumn("copies", F.col("certain") + extra.cast("long"))
             .select(*rest, "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken")))
 

@@ -165,6 +165,15 @@ def test_mix_meets_its_targets(docs):
         assert abs(taken[source] - target[source]) <= 0.05 * target[source] + 10
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_mix_passes_over_what_does_not_fit(spark, seed):
+    sizes = [4000, *(1 + i % 50 for i in range(400))]
+    docs = spark.createDataFrame([(i, "w " * n, "en", "a", 2 * n) for i, n in enumerate(sizes)], SCHEMA)
+    got = mixing.mix_sources(docs, weights=(1,), share=0.7, seed=seed).collect()
+    gap = got[0].target - sum(r.taken for r in got)
+    assert 0 <= gap < min(r["size"] for r in got if not r.copies)
+
+
 def test_personal_data_by_rule(spark):
     # Made-up addresses and numbers; the card number is a public test number.
     text = "é a.b@c.example, 10.0.0.255 or 1.2.3.256; 4111 1111 1111 1111 4111111111111112 +1 (555) 010-9999 +12"
