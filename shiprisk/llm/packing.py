@@ -8,9 +8,7 @@ of their length, which Spark computes from per-task counts.
 from __future__ import annotations
 
 import os
-import re
 import zlib
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,50 +17,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiprisk.llm.common import slices, store
+from shiprisk.llm.tokens import token_encoder
 from shiprisk.sources.tables import read_table
 
-# A space before a visible character always starts a new token, so text may be cut there.
-_ODD_SPACE = re.compile(r" (?!\S)")
-_WORD_START = re.compile(r" (?=\S)")
-MAX_CACHED_CHUNKS = 300_000
-
-
-class ByteLevelEncoder:
-    """Token ids as little-endian 32-bit bytes, from a byte-level BPE file.
-
-    Each stretch from one word start to the next is tokenized once and remembered.
-    """
-
-    def __init__(self, tokenizer_json: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    @staticmethod
-    def chunks(text: str) -> list[str]:
-        return _WORD_START.split(text) if _ODD_SPACE.search(text) else text.split(" ")
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [self.chunks(t) for t in texts]
-        if len(self.known) > MAX_CACHED_CHUNKS:
-            self.known.clear()
-        new = list({c for chunks in split for c in chunks[1:]}.difference(self.known))
-        self.known.update(zip(new, self._ids([" " + c for c in new]), strict=True))
-        first = self._ids([chunks[0] for chunks in split])
-        look = self.known.__getitem__
-        return [head + b"".join(map(look, chunks[1:])) for head, chunks in zip(first, split, strict=True)]
-
-
-@lru_cache(maxsize=2)
-def _encoder(tokenizer_json: str) -> ByteLevelEncoder:
-    return ByteLevelEncoder(tokenizer_json)
-
 
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int,
                      key: str, text: str, with_ids: bool) -> DataFrame:
@@ -76,26 +33,26 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_
     key_type = source.schema["doc_id"].dataType.simpleString()
 
     def cut(batches):
-        encoder, seen = _encoder(shared.value), np.zeros(max_tokens + 1, dtype=np.int64)
-        task = TaskContext.get().partitionId()
-        for batch in slices(batches, "text"):
-            rows, parts = [], []
-            for row, ids in enumerate(encoder.encode([t or "" for t in batch.column("text").to_pylist()])):
-                ids += end
-                total = len(ids) // 4
-                edges = [0, *range(total % max_tokens or max_tokens, total + 1, max_tokens)]
-                for n, (a, b) in enumerate(zip(edges, edges[1:], strict=False)):
-                    piece = ids[4 * a:4 * b]
-                    rows.append(row)
-                    parts.append((n, a, b - a, zlib.crc32(piece), task, int(seen[b - a]),
-                                  *([np.frombuffer(piece, dtype="<i4")] if with_ids else [])))
-                    seen[b - a] += 1
-            columns = list(zip(*parts, strict=True))
-            kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int32())]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(rows, pa.int32())),
-                 *(pa.array(c, k) for c, k in zip(columns, kinds, strict=False))],
-                names=["doc_id", "piece", "start", "length", "ids_crc32", "task", "nth", *["ids"] * with_ids])
+        seen, task = np.zeros(max_tokens + 1, dtype=np.int64), TaskContext.get().partitionId()
+        with token_encoder(shared.value) as encoder:
+            for batch in slices(batches, "text"):
+                rows, parts = [], []
+                for row, ids in enumerate(encoder.encode([t or "" for t in batch.column("text").to_pylist()])):
+                    ids += end
+                    total = len(ids) // 4
+                    edges = [0, *range(total % max_tokens or max_tokens, total + 1, max_tokens)]
+                    for n, (a, b) in enumerate(zip(edges, edges[1:], strict=False)):
+                        piece = ids[4 * a:4 * b]
+                        rows.append(row)
+                        parts.append((n, a, b - a, zlib.crc32(piece), task, int(seen[b - a]),
+                                      *([np.frombuffer(piece, dtype="<i4")] if with_ids else [])))
+                        seen[b - a] += 1
+                columns = list(zip(*parts, strict=True))
+                kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int32())]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array(rows, pa.int32())),
+                     *(pa.array(c, k) for c, k in zip(columns, kinds, strict=False))],
+                    names=["doc_id", "piece", "start", "length", "ids_crc32", "task", "nth", *["ids"] * with_ids])
 
     schema = (f"doc_id {key_type}, piece int, start long, length long, ids_crc32 long, task int, nth long"
               + ", ids array<int>" * with_ids)

@@ -30,7 +30,8 @@ def _rows():
         near[rng.randrange(120)] = f"changed{i}"
         rows.append((200 + i, " ".join(near), "en", None))
     rows += [(300, None, None, None), (301, "", "en", "a"), (302, "  \t a   b\n\n", "en", "b"), (303, text(7000), "en", "b"),
-             (None, text(30), "en", "b"), (304, rows[3][1], "en", "a"), (304, rows[3][1], "en", "a"), (305, "x" * 50_000, "en", "c")]
+             (None, text(30), "en", "b"), (304, rows[3][1], "en", "a"), (304, rows[3][1], "en", "a"), (305, "x" * 50_000, "en", "c"),
+             (306, "a <|endoftext|> b", "en", "c")]
     return [(*r, len(r[1] or "")) for r in rows]
 
 
