@@ -15,8 +15,9 @@ NUMERIC_INPUTS = ["days_scheduled", "category_id", "quantity", "distance_km"]
 LABEL = "label"
 
 
-def training_columns(enriched: DataFrame) -> DataFrame:
-    """Order rows (with distance_km) renamed to the model's inputs, unfilled."""
+def training_columns(enriched: DataFrame, *also: str) -> DataFrame:
+    """Order rows (with distance_km) renamed to the model's inputs, unfilled, with any
+    columns named in ``also``."""
     return enriched.select(
         "order_item_id",
         F.col("days_for_shipment_scheduled").alias("days_scheduled"),
@@ -24,7 +25,7 @@ def training_columns(enriched: DataFrame) -> DataFrame:
         F.col("order_item_quantity").alias("quantity"),
         "shipping_mode",
         F.col("distance_km").cast("double").alias("distance_km"),
-        F.col("late_delivery_risk").alias(LABEL))
+        F.col("late_delivery_risk").alias(LABEL), *also)
 
 
 def zero_fill(col: str, fractional: bool) -> Column:

@@ -29,14 +29,14 @@ TREES_GRID = [10, 20, 50]
 DEPTH_GRID = [5, 10, 15]
 
 
-def build_pipeline(**forest_params) -> Pipeline:
+def build_pipeline(features: list[str] = FEATURES, **forest_params) -> Pipeline:
     params = {**FOREST_DEFAULTS, **FOREST_EXECUTION, **forest_params}
     indexer = StringIndexer(inputCol="shipping_mode", outputCol="mode_code",
                             handleInvalid="keep", stringOrderType="frequencyDesc")
     # A plain number instead of a category: trees limit the number of categories,
     # and misspelt modes can exceed any limit.
     number = SQLTransformer(statement="SELECT *, mode_code + 0.0D AS mode_index FROM __THIS__")
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
     forest = RandomForestClassifier(featuresCol="features", labelCol=LABEL, **params)
     return Pipeline(stages=[indexer, number, assembler, forest])
 
@@ -46,9 +46,9 @@ def model_inputs(rows: DataFrame) -> DataFrame:
     return fill_features(rows)
 
 
-def train_forest(train: DataFrame, **forest_params) -> PipelineModel:
+def train_forest(train: DataFrame, features: list[str] = FEATURES, **forest_params) -> PipelineModel:
     rows = model_inputs(train).withColumn(LABEL, F.col(LABEL).cast("double"))
-    return build_pipeline(**forest_params).fit(rows)
+    return build_pipeline(features, **forest_params).fit(rows)
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
