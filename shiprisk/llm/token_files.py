@@ -31,16 +31,29 @@ COUNTS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 BITS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 
 
+def _runs(flags: np.ndarray, length: int) -> np.ndarray:
+    """Where ``length`` set flags in a row begin."""
+    size = 1
+    while size < length:
+        step = min(size, length - size)
+        longer = np.zeros_like(flags)
+        np.logical_and(flags[:-step], flags[step:], out=longer[:-step])
+        flags, size = longer, size + step
+    return flags
+
+
 def encode(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Words for all ids, and where each begins among them. No word reaches across one of
     ``ends``, the ascending ends of blocks."""
-    at = np.arange(len(ids))
-    room = np.repeat(ends, np.diff(ends, prepend=0))
-    selectors = np.zeros(len(ids), dtype=np.int64)
+    at = np.arange(len(ids), dtype=np.int32)
+    room = np.repeat(ends.astype(np.int32), np.diff(ends, prepend=0)) - at
+    selectors = np.zeros(len(ids), dtype=np.int8)
     for selector in range(1, len(COUNTS)):
-        wide = np.where(ids >> BITS[selector] > 0, at, len(ids))
-        stop = np.minimum(np.minimum.accumulate(wide[::-1])[::-1], room)
-        selectors[stop - at >= COUNTS[selector]] = selector
+        # Where a selector fits, so do all before it: they hold fewer and wider ids.
+        fits = _runs(ids < 1 << BITS[selector], COUNTS[selector]) & (room >= COUNTS[selector])
+        if not fits.any():
+            break
+        np.copyto(selectors, selector, where=fits)
     following, place, firsts = (at + COUNTS[selectors]).tolist(), 0, []
     while place < len(ids):
         firsts.append(place)

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from shiprisk.functions.geo import haversine_km, place_key
 from shiprisk.functions.geocode import parse_reply
 from shiprisk.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join
+from shiprisk.session import shared_root
 
 PLACE_PARTS = ("order_city", "order_state", "order_country")
 
+# Characters that Unicode counts as white space.
+WHITE_SPACE = r"[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+
 
 def with_place_key(df: DataFrame, parts=PLACE_PARTS, name: str = "place_key") -> DataFrame:
     return df.withColumn(name, place_key(*parts))
@@ -117,3 +121,32 @@ def merge_replies(replies: DataFrame, batch: Column, path: str) -> DataFrame:
         F.sum("attempts").alias("attempts"))
     return places.select("place", "success.lat", "success.lon", F.col("success.requested_at").alias("last_success_at"),
                          "last_attempt_at", "attempts")
+
+
+def match_variants(orders: DataFrame, replies: DataFrame,
+                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """For every destination without coordinates, the resolved place that its text means.
+
+    Texts are alike when they differ only in case and white space. A destination with a state
+    means the place alike in all parts, one without a state the only place alike in city and
+    country. With several such places none is chosen. Of stored spellings of one place the most
+    frequent supplies the answer. Candidates are reduced to one row per text before the join,
+    so no pairs arise.
+    """
+    shared_root(orders.sparkSession)
+    alike = {f"like_{part}": F.trim(F.regexp_replace(F.lower(part), WHITE_SPACE, " ")) for part in PLACE_PARTS}
+    places = lookup_join(distinct_locations(orders), resolved_places(replies), "place_key", "place", max_broadcast_rows) \
+        .withColumns(alike).checkpoint()
+    best = F.min_by(F.struct("place_key", "dest_lat", "dest_lon"), F.struct(-F.col("n_rows"), F.col("place_key")))
+    exact = places.where(F.col("dest_lat").isNotNull()).groupBy(*alike).agg(best.alias("found"), F.lit(1).cast("long").alias("n_places"))
+    stateless = exact.groupBy("like_order_city", "like_order_country").agg(
+        F.first("found").alias("found"), F.count(F.lit(1)).alias("n_places")).withColumn("like_order_state", F.lit(None).cast("string"))
+    options = exact.unionByName(stateless).withColumnRenamed("like_order_state", "state")
+    matched = places.where(F.col("dest_lat").isNull()).drop("dest_lat", "dest_lon").join(
+        options.withColumnsRenamed({"like_order_city": "city", "like_order_country": "country"}),
+        (F.col("like_order_city") == F.col("city")) & (F.col("like_order_country") == F.col("country"))
+        & F.col("like_order_state").eqNullSafe(F.col("state")), "left")
+    sure = lambda field: F.when(F.col("n_places") == 1, F.col(f"found.{field}"))
+    return matched.select(*PLACE_PARTS, F.col("n_rows").alias("order_rows"), F.coalesce("n_places", F.lit(0)).alias("n_places"),
+                          sure("place_key").alias("matched_place_key"), sure("dest_lat").alias("dest_lat"),
+                          sure("dest_lon").alias("dest_lon"))

@@ -182,6 +182,32 @@ def export_place_lookup_csv(spark: SparkSession, base: str, out_dir: str | None
 EXPORT_PLACE_LOOKUP_CSV_SQL = f"SELECT place_key, dest_lat, dest_lon FROM ({GEOCODE_DESTINATIONS_SQL}) d"
 
 
+MATCH_PLACE_VARIANTS_SQL = f"""
+WITH places AS (
+  SELECT order_city, order_state, order_country, place_key, n_rows, dest_lat, dest_lon,
+    trim(regexp_replace(lower(order_city), '{geo.WHITE_SPACE}', ' ', 'g')) AS city,
+    trim(regexp_replace(lower(order_state), '{geo.WHITE_SPACE}', ' ', 'g')) AS state,
+    trim(regexp_replace(lower(order_country), '{geo.WHITE_SPACE}', ' ', 'g')) AS country
+  FROM ({DISTINCT_LOCATIONS_SQL}) d LEFT JOIN ({RESOLVED_PLACES_SQL}) r ON d.place_key = r.place),
+pairs AS (
+  SELECT u.order_city, u.order_state, u.order_country, u.n_rows, r.place_key, r.dest_lat, r.dest_lon, r.state,
+    row_number() OVER (PARTITION BY u.order_city, u.order_state, u.order_country ORDER BY r.n_rows DESC, r.place_key) AS nth
+  FROM places u LEFT JOIN places r ON r.dest_lat IS NOT NULL AND r.city = u.city AND r.country = u.country
+    AND (u.state IS NULL OR r.state = u.state)
+  WHERE u.dest_lat IS NULL)
+SELECT order_city, order_state, order_country, any_value(n_rows) AS order_rows, count(DISTINCT state) AS n_places,
+  CASE WHEN count(DISTINCT state) = 1 THEN max(place_key) FILTER (WHERE nth = 1) END AS matched_place_key,
+  CASE WHEN count(DISTINCT state) = 1 THEN max(dest_lat) FILTER (WHERE nth = 1) END AS dest_lat,
+  CASE WHEN count(DISTINCT state) = 1 THEN max(dest_lon) FILTER (WHERE nth = 1) END AS dest_lon
+FROM pairs GROUP BY order_city, order_state, order_country
+"""
+
+
+def match_place_variants(spark: SparkSession, base: str) -> DataFrame:
+    """The resolved place that each unresolved destination text means, if only one can be meant."""
+    return geo.match_variants(_orders(spark, base), _replies(spark, base))
+
+
 POSITIONAL_ZIP_JOIN_SQL = f"""
 SELECT l.position, l.order_item_id, l.shipping_mode, r.place_key, r.dest_lat, r.dest_lon
 FROM (SELECT row_number() OVER (ORDER BY order_item_id, shipping_mode) AS position, order_item_id, shipping_mode

@@ -58,4 +58,4 @@ def train_place_risk_model(spark: SparkSession, base: str) -> DataFrame:
     right = (F.col("prediction") == F.col(features.LABEL)).cast("int")
     sizes = both.groupBy("model").agg(F.count(F.lit(1)).alias("test_rows"), F.avg(right).alias("accuracy"))
     return sizes.join(roc_auc_by(both, "model", "p_late", features.LABEL), "model").select(
-        "model", F.lit(train.count()).alias("train_rows"), "test_rows", "roc_auc", "accuracy")
+        "model", F.lit(train.count()).cast("long").alias("train_rows"), "test_rows", "roc_auc", "accuracy")

@@ -1,5 +1,5 @@
-"""What-if scoring requests: form-limit validation, the fixed mode encoding
-and scoring of the valid requests with the saved model."""
+"""What-if scoring: form-limit validation, the fixed mode encoding, scoring of the valid
+requests with the saved model, and the least risky shipping mode of every order."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from shiprisk.functions.encoding import SHIPPING_MODES, encode_mode
 from shiprisk.functions.verdict import risk_verdict
-from shiprisk.models import forest
+from shiprisk.models import features, forest
+from shiprisk.plans.geocoding import enriched_orders
 from shiprisk.plans.training import ensure_delay_model
 from shiprisk.sources.tables import read_table
 
@@ -101,3 +102,37 @@ def score_what_if_requests(spark: SparkSession, base: str, model_path: str | Non
     path = model_path or ensure_delay_model(spark, base)
     model = forest.load_model(spark, path)
     return score_requests(model, _requests(spark, base))
+
+
+def recommend_modes(model, rows: DataFrame, usual_days: DataFrame) -> DataFrame:
+    """For each order item the shipping mode with the lowest predicted risk of delay.
+
+    ``usual_days`` holds the modes to try, each with the days it is scheduled for. An item is
+    scored as it is and under each other mode; among equal risks its own mode wins, then the
+    first by name. Copies of an item count once. All variants are scored in one pass, and
+    the best is found while grouping.
+    """
+    # A handful of modes.
+    modes = [(r["shipping_mode"], r["days_scheduled"]) for r in usual_days.collect()]
+    tried = F.array(F.struct(F.lit(True).alias("own"), F.col("shipping_mode").alias("mode"), F.col("days_scheduled").alias("days")),
+                    *[F.struct(F.lit(False).alias("own"), F.lit(m).alias("mode"), F.lit(d).alias("days")) for m, d in modes])
+    variants = rows.withColumn("t", F.explode(F.filter(tried, lambda t: t["own"] | ~t["mode"].eqNullSafe(F.col("shipping_mode"))))) \
+        .withColumns({"shipping_mode": F.col("t.mode"), "days_scheduled": F.col("t.days"),
+                      "own": F.col("t.own"), "days": F.col("t.days")}).drop("t")
+    found = F.struct("p_late", (~F.col("own")).alias("changed"), F.col("shipping_mode").alias("mode"), "days")
+    best = forest.score(model, variants).groupBy("order_item_id").agg(
+        F.min(F.when(F.col("own"), found)).alias("own"), F.min(found).alias("best"))
+    return best.select("order_item_id", F.col("own.mode").alias("shipping_mode"), F.col("own.p_late").alias("p_late"),
+                       F.col("best.mode").alias("best_mode"), F.col("best.days").alias("best_days_scheduled"),
+                       F.col("best.p_late").alias("best_p_late"))
+
+
+def recommend_shipping_mode(spark: SparkSession, base: str) -> DataFrame:
+    """The least risky shipping mode for every order line, each other mode tried with the days
+    it is most often scheduled for."""
+    model = forest.load_model(spark, ensure_delay_model(spark, base))
+    per_days = read_table(spark, base, "order_lines").where(F.col("shipping_mode").isin(SHIPPING_MODES)) \
+        .groupBy("shipping_mode", F.col("days_for_shipment_scheduled").alias("days_scheduled")).agg(F.count(F.lit(1)).alias("n"))
+    usual = per_days.where("days_scheduled IS NOT NULL").groupBy("shipping_mode").agg(
+        F.max_by("days_scheduled", F.struct("n", -F.col("days_scheduled"))).alias("days_scheduled"))
+    return recommend_modes(model, features.training_columns(enriched_orders(spark, base)), usual)

@@ -69,7 +69,7 @@ def keyed_train_test_split(spark: SparkSession, base: str) -> DataFrame:
     return keyed_split(_orders(spark, base).select("order_item_id"), "order_item_id")
 
 
-def _split_rows(spark, base):
+def split_rows(spark: SparkSession, base: str) -> DataFrame:
     """Unfilled model rows with their side of the seeded keyed split."""
     rows = features.training_columns(enriched_orders(spark, base))
     return keyed_split(rows, "order_item_id")
@@ -78,7 +78,7 @@ def _split_rows(spark, base):
 def fit_delay_model(spark: SparkSession, base: str, path: str | None = None) -> str:
     """Fit the default forest on the training side and save it; returns the path."""
     path = path or delay_model_path(spark, base)
-    rows = _split_rows(spark, base)
+    rows = split_rows(spark, base)
     model = forest.train_forest(rows.where(F.col("split") == "train"))
     return forest.save_model(model, path)
 
@@ -91,9 +91,17 @@ def ensure_delay_model(spark: SparkSession, base: str) -> str:
     return path
 
 
+def ensure_tuned_model(spark: SparkSession, base: str) -> str:
+    """Path of the tuned model for these tables, tuning it first if absent."""
+    path = tuned_model_path(spark, base)
+    if not is_complete(spark, path):
+        tune_delay_model(spark, base)
+    return path
+
+
 def _holdout_scores(spark, base):
     model = forest.load_model(spark, ensure_delay_model(spark, base))
-    rows = _split_rows(spark, base)
+    rows = split_rows(spark, base)
     return forest.score(model, rows.where(F.col("split") == "test"))
 
 
@@ -101,7 +109,7 @@ def train_delay_model(spark: SparkSession, base: str) -> DataFrame:
     """Fit the forest on the training side, save it, and evaluate it on the
     hold-out side: split sizes, exact ROC AUC, accuracy and support-weighted
     precision, recall and F1."""
-    rows = _split_rows(spark, base).persist()
+    rows = split_rows(spark, base).persist()
     try:
         model = forest.train_forest(rows.where(F.col("split") == "train"))
         forest.save_model(model, delay_model_path(spark, base))
@@ -125,7 +133,7 @@ def train_delay_model(spark: SparkSession, base: str) -> DataFrame:
 def tune_delay_model(spark: SparkSession, base: str, folds: int = 5, parallelism: int = 8) -> DataFrame:
     """Cross-validate trees x depth on the training side, refit the best point
     on all training rows and save it; the grid metrics are written as a table."""
-    rows = _split_rows(spark, base).where(F.col("split") == "train") \
+    rows = split_rows(spark, base).where(F.col("split") == "train") \
         .withColumn("fold", fold_of("order_item_id", folds))
     best, metrics = forest.tune_forest(rows, "fold", folds, parallelism=parallelism)
     forest.save_model(best, tuned_model_path(spark, base))
@@ -151,7 +159,7 @@ def holdout_metrics_by_mode(spark: SparkSession, base: str) -> DataFrame:
 def model_reload_consistency(spark: SparkSession, base: str) -> DataFrame:
     """Score the hold-out rows with the model in memory and with its saved and
     reloaded copy; count rows whose prediction or probability differ."""
-    rows = _split_rows(spark, base)
+    rows = split_rows(spark, base)
     model = forest.train_forest(rows.where(F.col("split") == "train"))
     path = forest.save_model(model, run_dir(spark, "reload_check"))
     reloaded = forest.load_model(spark, path)

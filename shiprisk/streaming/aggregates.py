@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ MODE_TOTALS_SCHEMA = ("shipping_mode string, orders bigint, orders_with_distance
                       "total_sales double, first_order_ts timestamp, last_order_ts timestamp")
 HOURLY_LOG_SCHEMA = ("window_start timestamp, shipping_mode string, orders bigint, avg_distance double, "
                      "batch_id bigint")
+HOURLY_COLUMNS = ["window_start", "shipping_mode", "orders", "avg_distance"]
 
 
 def mode_totals(parsed: DataFrame) -> DataFrame:
@@ -47,22 +50,39 @@ def run_mode_totals(lines: DataFrame, out_dir: str, checkpoint: str, trigger: di
     return run_to_end(writer, checkpoint, trigger)
 
 
-def run_hourly_stats(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
-    """Append each trigger's changed (hour, mode) rows to a change log
-    partitioned by batch id; the current table is the newest row per key."""
+def run_hourly_stats(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None,
+                     compact_every: int = 100):
+    """Keep the (hour, mode) table under ``out_dir`` current from each trigger's changed rows.
+
+    Changes go into a ring of ``2 * compact_every`` slots, and every ``compact_every`` batches
+    the whole table into one of two places in turn. What a slot or place held before is covered
+    by then, so the folder stays near the table's size. A batch that is run again after a
+    crash overwrites the same slot and place. Until it has, the other place and the ring still
+    hold every row.
+    """
     stats = hourly_stats(parse_feed(distinct_positions(lines)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        files.append_documents(files.with_batch_id(batch, batch_id), out_dir, fmt="parquet")
+        changes = files.with_batch_id(batch, batch_id).withColumn("slot", F.lit(batch_id % (2 * compact_every)))
+        files.append_documents(changes, f"{out_dir}/changes", "slot", fmt="parquet")
+        turn, rest = divmod(batch_id + 1, compact_every)
+        if rest == 0:
+            table = _newest_rows(batch.sparkSession, out_dir, [f"table_{1 - turn % 2}"])
+            table.write.mode("overwrite").parquet(f"{out_dir}/table_{turn % 2}")
 
     writer = stats.writeStream.outputMode("update").foreachBatch(write)
     return run_to_end(writer, checkpoint, trigger)
 
 
+def _newest_rows(spark: SparkSession, out_dir: str, tables: list[str]) -> DataFrame:
+    """Newest version of each (hour, mode) row among the changes and the given tables."""
+    stored = [files.read_sink(spark, f"{out_dir}/{name}", HOURLY_LOG_SCHEMA, "parquet").select(*HOURLY_COLUMNS, "batch_id")
+              for name in ["changes", *tables]]
+    newest = F.max_by(F.struct("orders", "avg_distance", "batch_id"), "batch_id")
+    g = reduce(DataFrame.unionByName, stored).groupBy("window_start", "shipping_mode").agg(newest.alias("_v"))
+    return g.select("window_start", "shipping_mode", "_v.*")
+
+
 def current_hourly_stats(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Newest version of each (hour, mode) row in the change log."""
-    log = files.read_sink(spark, out_dir, HOURLY_LOG_SCHEMA, "parquet")
-    latest = F.max_by(F.struct("orders", "avg_distance"), "batch_id")
-    g = log.groupBy("window_start", "shipping_mode").agg(latest.alias("_v"))
-    return g.select("window_start", "shipping_mode", F.col("_v.orders").alias("orders"),
-                    F.col("_v.avg_distance").alias("avg_distance"))
+    """The (hour, mode) table that the stream keeps under ``out_dir``."""
+    return _newest_rows(spark, out_dir, ["table_0", "table_1"]).select(*HOURLY_COLUMNS)

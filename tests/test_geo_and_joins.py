@@ -111,3 +111,19 @@ def test_lookup_above_broadcast_bound_still_joins(spark):
     assert shuffled.count() == 3000
     assert sorted(map(tuple, small.select("id", "dest_lat").collect())) == \
         sorted(map(tuple, shuffled.select("id", "dest_lat").collect()))
+
+
+def test_variants_match_only_what_they_can_mean(spark):
+    # Made-up places: spellings of one place, a city in two states, Unicode blanks.
+    places = [("Lima", "Lima", "Peru")] * 2 + [("lima", "LIMA", "Peru"), ("Ica", "I", "Peru"), ("Ica", "J", "Peru"), ("Oslo", "O", "Norway")] \
+        + [(" LIMA ", "lima ", "peru"), ("lima", None, "PERU"), ("ICA", None, "Peru"), ("Ica", "K", "Peru"), ("Lima", "Lima", None),
+           ("Öslo", "O", "Norway"), ("oslo", None, "Norway\n")]
+    orders = spark.createDataFrame(places, "order_city string, order_state string, order_country string")
+    body = '{"features": [{"geometry": {"coordinates": [%d, 1]}}]}'
+    known = ["Lima, Lima, Peru", "lima, LIMA, Peru", "Ica, I, Peru", "Ica, J, Peru", "Oslo, O, Norway"]
+    replies = spark.createDataFrame([(i, p, dt.datetime(2026, 1, 1), 200, body % i) for i, p in enumerate(known)],
+                                    "reply_id long, place string, requested_at timestamp, http_status int, body string")
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in geo.match_variants(orders, replies).collect()}
+    lima, none = (1, 1, "Lima, Lima, Peru", 1.0, 0.0), (None, None, None)
+    assert got == {places[6]: lima, places[7]: lima, places[8]: (1, 2, *none), places[9]: (1, 0, *none), places[10]: (1, 0, *none),
+                   places[11]: (1, 0, *none), places[12]: (1, 1, "Oslo, O, Norway", 1.0, 4.0)}

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shiprisk.operators.metrics import roc_auc
-from shiprisk.plans import profiling, training
+from shiprisk.plans import model_checks, profiling, training
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +47,12 @@ def test_tuning_grid_laws(spark, base):
     best = max(rows, key=lambda r: (r["mean_auc"], -r["num_trees"], -r["max_depth"]))
     assert best["chosen"] and all(0.65 <= r["mean_auc"] <= 1 for r in rows)
     assert {(r["num_trees"], r["max_depth"]) for r in rows} == {(t, d) for t in (10, 20, 50) for d in (5, 10, 15)}
+    compared = {r["model"]: r for r in model_checks.evaluate_tuned_model(spark, base).collect()}
+    chosen = next(r for r in rows if r["chosen"])
+    assert (compared["default"]["num_trees"], compared["default"]["max_depth"]) == (20, 5)
+    assert (compared["tuned"]["num_trees"], compared["tuned"]["max_depth"]) == (chosen["num_trees"], chosen["max_depth"])
+    assert compared["default"]["test_rows"] == compared["tuned"]["test_rows"]
+    assert min(r["roc_auc"] for r in compared.values()) > 0.5
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
