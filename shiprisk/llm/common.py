@@ -63,6 +63,13 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def free_name(name: str, df: DataFrame) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    while name in df.columns:
+        name += "_"
+    return name
+
+
 def shard_count(spark: SparkSession) -> int:
     """Hash ranges to cut a table of fingerprints into; follows the shuffle partitions,
     which a session sets by the size of its data."""

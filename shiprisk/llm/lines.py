@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiprisk.llm.common import mix, shard_count, slices, store, text_bytes
+from shiprisk.llm.common import free_name, mix, shard_count, slices, store, text_bytes
 from shiprisk.sources.tables import read_table
 
 SPACE = b" \t\n\x0b\x0c\r"
@@ -165,20 +165,21 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, k
     """
     slim = docs.select(F.col(key).alias("doc_id"), F.col(text).cast("string").alias("text"))
     kind = slim.schema["doc_id"].dataType.simpleString()
+    holder, found = free_name("holder", docs), free_name("common_keys", docs)
     blocks = store(_fingerprint_blocks(slim, shard_count(docs.sparkSession), min_chars), "line-blocks")
     index = blocks.select("shard", "keys", "n_docs").groupBy("shard").applyInArrow(
         _build_index, "shard int, sizes binary, bits binary, prints binary, counts binary")
     common = (blocks.join(index, "shard").mapInArrow(_common_lines(min_docs, kind), f"holder {kind}, key long")
-              .groupBy("holder").agg(F.collect_set("key").alias("common_keys")))
+              .groupBy(F.col("holder").alias(holder)).agg(F.collect_set("key").alias(found)))
 
-    rest = [c for c in docs.columns if c not in (text, "n_lines", "n_dropped", "common_keys", "holder")]
+    rest = [c for c in docs.columns if c not in (text, "n_lines", "n_dropped")]
     joined = (docs.select(*rest, F.col(text).cast("string").alias(text))
-              .join(common, F.col(key).eqNullSafe(F.col("holder")), "left").drop("holder"))
+              .join(common, F.col(key).eqNullSafe(F.col(holder)), "left").drop(holder))
 
     def filtered(batches):
         for batch in slices(batches, text):
             out = []
-            for body, common_keys in zip(text_bytes(batch.column(text)), batch.column("common_keys"), strict=True):
+            for body, common_keys in zip(text_bytes(batch.column(text)), batch.column(found), strict=True):
                 if common_keys.is_valid:
                     lines, keys = line_keys(body, min_chars)
                     drop = np.isin(keys, common_keys.values.to_numpy().view(np.uint64))

@@ -133,13 +133,14 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     sized = store(docs.select(F.col(key), _source_key(source).alias("src"), word_count(text).alias("size")), "sized")
     plan = sampling_plan(sized, weights, share, limit, seed, key)
     rest = [c for c in docs.columns if c not in ("size", "source_size", "target", "copies", "taken")]
-    rows = docs.select(*rest, _source_key(source).alias("src"), word_count(text).alias("size"))
-    place = _queue_place(F.col("inclusion"), seed, key)
+    # The documents' own columns travel as one, so that no name clashes with the plan's.
+    rows = docs.select(F.struct(*rest).alias("document"), _source_key(source).alias("src"), word_count(text).alias("size"))
+    place = _queue_place(F.col("inclusion"), seed, f"document.{key}")
     in_run = F.exists("runs", lambda r: (place > r["after"]) & (place < r["upto"]) & (F.col("size") <= r["most"])
                       & ((F.col("size") > 0) | (r["after"] < 0)))
     extra = in_run | ((F.col("size") > 0) & F.array_contains("fill", place))
     return (rows.join(plan, "src").withColumn("copies", F.col("certain") + extra.cast("long"))
-            .select(*rest, "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken")))
+            .select("document.*", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken")))
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

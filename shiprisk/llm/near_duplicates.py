@@ -124,9 +124,11 @@ def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
 def _likely_links(classes: DataFrame, percent: int) -> DataFrame:
     """Links between members of a band, as far as their registers agree.
 
-    Every member is compared with a leader chosen at random per band. Who is close to it is
-    done: anything similar to such a member is linked with the leader too. The others choose
-    further leaders among themselves, more in each round, until each was close to one or led.
+    Every member is compared with its band's leader. Who is close to it is done: anything
+    similar to such a member is linked with the leader too. The others choose further leaders
+    among themselves, more in each round, until each was close to one or led. The first leaders
+    follow from the members alone, so a group of near copies has few in all its bands together;
+    later ones are drawn anew per band.
     """
     loose = max(0.0, min(LOOSE, percent / 100 - 0.3))
     close = loose + (1 - percent / 100) + MARGIN
@@ -144,7 +146,7 @@ def _likely_links(classes: DataFrame, percent: int) -> DataFrame:
 
     waiting, links, leaders = classes.select("vertex", F.explode("bands").alias("band")), None, 1
     while True:
-        order = F.xxhash64("vertex", "band", F.lit(leaders))
+        order = F.xxhash64("vertex", "band", F.lit(leaders)) if leaders > 1 else F.xxhash64("vertex")
         slot = F.pmod(order, F.lit(leaders)) if leaders > 1 else F.lit(0)
         led = (waiting.groupBy("band", slot.alias("slot")).agg(F.min(F.struct(order, "vertex")).alias("least"), F.count("*").alias("n"))
                .groupBy("band").agg(F.collect_list("least.vertex").alias("leaders"), F.sum("n").alias("members"))

@@ -24,7 +24,6 @@ STEMS = (9, 8, 7, 6, 5, 4)  # bytes of a word's beginning that count as features
 PRIOR = 1.0        # weight of each feature in the Dirichlet prior, in documents
 LEAST_Z = 3.0      # standard errors by which log-odds must differ from zero to count
 DRIFT = 0.25       # taken off every word, so that only dense evidence adds up
-MAX_FEATURES = 50_000
 TRAINING_ROWS = 20_000
 
 
@@ -47,22 +46,25 @@ class WordScores(dict):
 
 
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
-    """All maximal-scoring segments as (start, end, sum), found in one pass: a segment takes in
-    its left neighbours whenever that raises its sum. Only positive words open a segment."""
+    """All maximal-scoring segments as (start, end, sum), found in linear time: a segment takes
+    in its left neighbours whenever that raises its sum. Only positive words open a segment."""
     sums = np.concatenate([[0.0], np.cumsum(scores)])
-    found: list[tuple[int, int, float, float]] = []  # start, end, sum before start, sum at end
+    # Start, end, running sum before the start and at the end, and the nearest earlier segment
+    # that starts from a lower sum: whatever lies between need not be looked at again.
+    found: list[tuple[int, int, float, float, int]] = []
     for at in np.flatnonzero(scores > 0).tolist():
         start, end, low, high = at, at + 1, float(sums[at]), float(sums[at + 1])
+        lower = len(found) - 1
         while True:
-            j = len(found) - 1
-            while j >= 0 and found[j][2] >= low:
-                j -= 1
-            if j < 0 or found[j][3] >= high:
+            while lower >= 0 and found[lower][2] >= low:
+                lower = found[lower][4]
+            if lower < 0 or found[lower][3] >= high:
                 break
-            start, low = found[j][0], found[j][2]
-            del found[j:]
-        found.append((start, end, low, high))
-    return [(a, b, high - low) for a, b, low, high in found]
+            start, _, low, _, before = found[lower]
+            del found[lower:]
+            lower = before
+        found.append((start, end, low, high, lower))
+    return [(a, b, high - low) for a, b, low, high, _ in found]
 
 
 @dataclass
@@ -115,7 +117,7 @@ def _word_counts(batches):
     yield from flush()
 
 
-def _fit_odds(docs: DataFrame) -> dict[bytes, float]:
+def _fit_odds(docs: DataFrame, max_features: int) -> dict[bytes, float]:
     """The most significant features' log-odds under a prior that expects the pooled shares."""
     counts = docs.mapInArrow(_word_counts, "feature binary, toxic int, n long").groupBy("feature").agg(
         F.sum(F.col("n") * F.col("toxic")).alias("t"), F.sum(F.col("n") * (1 - F.col("toxic"))).alias("c"))
@@ -127,7 +129,7 @@ def _fit_odds(docs: DataFrame) -> dict[bytes, float]:
     c = F.col("c") + PRIOR * all_c / (all_t + all_c)
     odds = F.log(t / all_t) - F.log(c / all_c)
     strongest = (counts.select("feature", odds.alias("odds"), (odds / F.sqrt(1 / t + 1 / c)).alias("z"))
-                 .filter(F.abs("z") >= LEAST_Z).orderBy(F.abs("z").desc(), "feature").limit(MAX_FEATURES))
+                 .filter(F.abs("z") >= LEAST_Z).orderBy(F.abs("z").desc(), "feature").limit(max_features))
     return {bytes(r["feature"]): r["odds"] for r in strongest.collect()}
 
 
@@ -157,9 +159,11 @@ def _fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS,
+def fit_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS, max_features: int = 50_000,
                  key: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
-    """Learn from at most ``training_rows`` labelled documents, drawn by a hash of their id.
+    """Learn from at most ``training_rows`` labelled documents, drawn by a hash of their id. Of
+    the words and word beginnings that tell the classes apart, the model holds the
+    ``max_features`` most significant ones.
 
     Two thirds teach the word log-odds; on the others the curve is fitted, so that it sees the
     odds' errors. Labels that are null are ignored, and an id labelled twice counts as toxic if
@@ -172,7 +176,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINI
     known = store(docs.select(F.col(key).alias("doc_id"), F.col(text).cast("string").alias("text"))
                   .join(F.broadcast(drawn), F.col("doc_id") == F.col("labelled"))
                   .select("text", "toxic", "draw"), "toxicity-sample")
-    model = ToxicityModel(_fit_odds(known.filter("pmod(draw, 3) > 0")))
+    model = ToxicityModel(_fit_odds(known.filter("pmod(draw, 3) > 0"), max_features))
 
     def measure(batches):
         scores = WordScores(model.odds)

@@ -195,6 +195,47 @@ def test_segments_are_those_of_the_definition():
     assert toxicity.maximal_segments(scores) == [(0, 1, 4.0), (2, 3, 3.0), (4, 11, 7.0)]
 
 
+def _segments(scores, offset=0):
+    """By the definition: the best segment, then those of what is left and right of it."""
+    best = max(((sum(scores[a:b]), a - b, a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)), default=(0,))
+    if best[0] <= 0:
+        return []
+    total, _, a, b = best
+    return _segments(scores[:a], offset) + [(offset + a, offset + b, total)] + _segments(scores[b:], offset + b)
+
+
+@pytest.mark.parametrize("seed", range(30))
+def test_segments_of_random_scores(seed):
+    # Odd steps in powers of two, so that sums are exact and hardly ever equal.
+    scores = np.random.default_rng(seed).integers(-2**30, 2**30, 40) / 2**20
+    assert toxicity.maximal_segments(scores) == _segments(scores.tolist())
+
+
+def test_segments_take_linear_time():
+    falling = np.tile([1.0, -2.0], 300_000)
+    assert len(toxicity.maximal_segments(falling)) == 300_000
+
+
+def test_classifiers_take_odd_rows(docs, rows):
+    clashing = docs.withColumns({c: F.lit("clash") for c in ("toxicity", "grade", "toxic", "quality", "labelled", "draw", "score")})
+    labels = docs.filter("doc_id is not null").selectExpr("doc_id", "doc_id % 2 as toxic", "if(doc_id = 5, null, doc_id % 3 % 2) as quality")
+    for documents, known, n in ((clashing, labels, len(rows)), (clashing, labels.limit(0), len(rows)), (clashing.limit(0), labels, 0)):
+        found = toxicity.find_toxic_passages(documents, toxicity.fit_toxicity(documents, known))
+        assert found.count() == n and found.filter("not toxicity between 0 and 1").isEmpty()
+        assert set(documents.columns) <= set(found.columns)
+        graded = quality.grade_documents(documents, quality.fit_quality(documents, known.selectExpr("doc_id", "quality as grade"), top=1))
+        assert graded.count() == n
+
+
+def test_columns_of_any_name_stay(docs, rows):
+    names = ["holder", "common_keys", "ratio", "certain", "inclusion", "runs", "fill", "src", "budget", "copy", "row_key", "document"]
+    named = docs.withColumns({c: F.lit("own") for c in names})
+    for change in (lines.drop_common_lines, mixing.mix_sources, *(lambda d, s=s: s(d.sparkSession, d, "") for _, s in corpus_pipeline.STAGES[1:4])):
+        found = change(named)
+        assert set(named.columns) <= set(found.columns)
+        assert found.filter(" or ".join(f"{c} <> 'own'" for c in names)).isEmpty() and not found.isEmpty()
+
+
 def test_each_toxic_passage_counts_on_its_own_words():
     # Made-up words stand for toxic ones.
     bad = [b"bad%d" % i for i in range(8)]
