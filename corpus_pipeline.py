@@ -38,15 +38,15 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group of near-duplicates. Rows are told apart by id and text, so
     missing and repeated ids do no harm."""
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    keyed = docs.select(F.struct(*docs.columns).alias("document"), F.xxhash64("doc_id", "text").alias("row_key"), "text")
     kept = near_duplicates(keyed, key="row_key").filter("kept").select(F.col("doc_id").alias("row_key")).distinct()
-    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
+    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select("document.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as its source's target weight calls for."""
-    copies = F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))
-    return mix_sources(docs).select(*docs.columns, copies.alias("copy")).drop("copy")
+    copies = F.array_repeat(F.struct(*docs.columns), F.col("copies").cast("int"))
+    return mix_sources(docs).select(F.explode(copies).alias("document")).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
