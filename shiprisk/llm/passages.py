@@ -1,14 +1,16 @@
 """Removal of passages that an earlier document already holds.
 
 Documents are dealt to units of neighbouring ids. Fingerprints of all word windows, once per
-unit, show which passages recur and where they come first. A unit then compiles an
-Aho-Corasick automaton of the recurring passages that it holds and streams its documents
-through it; so there is one automaton per unit, as large as its own repeated text, and no
-document passes more than one.
+unit, show which passages recur. A unit then compiles Aho-Corasick automata of the recurring
+passages that it holds and streams its documents through them. They tell every place where a
+passage stands, and all places but the first lose it. No document is read by the automata of
+another unit.
 """
 
 from __future__ import annotations
 
+from itertools import chain
+
 import ahocorasick
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,8 @@ from shiprisk.sources.tables import read_table
 
 STEP = 0x9E3779B97F4A7C15
 
+MAX_PHRASES = 50_000  # per automaton, which takes some 2 KB for each
+
 
 def with_unit(docs: DataFrame, units: int) -> DataFrame:
     """Number the documents' units in the order of their ids: quantiles of the ids give the
@@ -95,41 +99,71 @@ def _held_before(table: pa.Table) -> pa.Table:
     return pa.table({"unit": table.column("holder").take(pa.array(order)), "known": pa.array(later, pa.binary())})
 
 
-def _locate(words: UnitWords, recurring: np.ndarray) -> np.ndarray:
-    """Windows (positions in ``starts``) that hold part of a recurring passage.
-
-    ``recurring`` marks the windows that spell the passages out. A passage is cut into phrases
-    of half a window: every window of it, wherever it occurs, holds one of them whole.
+def _as_text(codes: np.ndarray) -> str:
+    """Three characters per word, so that an automaton's nodes have few branches. Each of the
+    three has an alphabet of its own, hence matches begin at words."""
+    base = int((codes.max() + 1) ** (1 / 3)) + 1
+    letters = np.stack([codes // base**2, codes // base % base + base, codes % base + 2 * base], axis=1)
+    return letters.astype("<u4").tobytes().decode("utf-32-le")
+
+
+def _phrases(hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Which phrase begins at each word, of the phrases of ``length`` words that begin at
+    ``starts``; -1 if none. Each automaton holds a share of the phrases and reads the text."""
+    inside = np.zeros(len(hashes), dtype=bool)
+    for i in range(length):
+        inside[starts + i] = True
+    used = np.unique(hashes[inside])
+    codes = np.searchsorted(used, hashes)
+    codes[used[np.minimum(codes, len(used) - 1)] != hashes] = len(used)
+    # Only runs of used words can hold a phrase; the word after a run keeps it from the next.
+    known = np.cumsum(np.concatenate([[0], codes < len(used)]))
+    runs = np.flatnonzero(known[length:] - known[:-length] == length)
+    near = np.zeros(len(hashes) + 1, dtype=bool)
+    for i in range(length + 1):
+        near[runs + i] = True
+    read = np.flatnonzero(near[:-1])
+    text, begins = _as_text(codes[read]), np.searchsorted(read, starts)
+    found = np.full(len(hashes), -1, dtype=np.int64)
+    for share in range(0, len(starts), MAX_PHRASES):
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for phrase, begin in enumerate(begins[share:share + MAX_PHRASES].tolist(), share):
+            automaton.add_word(text[3 * begin:3 * (begin + length)], phrase)
+        automaton.make_automaton()
+        hits = np.fromiter(chain.from_iterable(automaton.iter(text)), dtype=np.int64).reshape(-1, 2)
+        found[read[hits[:, 0] // 3 - length + 1]] = hits[:, 1]
+    return found
+
+
+def _later_windows(words: UnitWords, firsts: np.ndarray, told: np.ndarray) -> np.ndarray:
+    """Starts of all windows that repeat an earlier one, word by word.
+
+    ``firsts`` tells where (in ``starts``) each recurring window comes first in the unit, and
+    ``told`` whether an earlier unit has it. A window is known by the two phrases, each half
+    of it or one word more, that an automaton finds at its start and at its end.
     """
-    phrase = max(1, words.window // 2)
-    codes = np.unique(words.hashes, return_inverse=True)[1]
-    at = words.starts[recurring]
-    breaks = np.flatnonzero(np.diff(at) != 1)
-    firsts, lasts = at[np.concatenate([[0], breaks + 1])], at[np.concatenate([breaks, [len(at) - 1]])]
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
-    for a, b in zip(firsts.tolist(), lasts.tolist(), strict=True):
-        for start in range(a, b + words.window - phrase + 1, phrase):
-            automaton.add_word(tuple(codes[start:start + phrase].tolist()))
-    automaton.make_automaton()
-    change = np.zeros(len(codes) + words.window + 1, dtype=np.int64)
-    for begin, size in zip((words.ends - words.sizes).tolist(), words.sizes.tolist(), strict=True):
-        if size >= words.window:
-            hits = np.array([end for end, _ in automaton.iter(tuple(codes[begin:begin + size].tolist()))], dtype=np.int64)
-            np.add.at(change, np.maximum(begin + hits - words.window + 1, 0), 1)
-            np.add.at(change, begin + hits - phrase + 2, -1)
-    return np.flatnonzero(np.cumsum(change)[words.starts] > 0)
+    length = (words.window + 1) // 2
+    rest = words.window - length
+    at = words.starts[firsts]
+    phrase = _phrases(words.hashes, np.union1d(at, at + rest), length)
+    left, right = phrase[words.starts], phrase[words.starts + rest]
+    window = np.where((left >= 0) & (right >= 0), left * len(phrase) + right, -1)
+    order = np.argsort(window[firsts])
+    firsts, told, recurring = firsts[order], told[order], window[firsts][order]
+    which = np.minimum(np.searchsorted(recurring, window), len(recurring) - 1)
+    return words.starts[(recurring[which] == window) & (told[which] | (firsts[which] != np.arange(len(window))))]
 
 
 def _remove(window: int):
     def remove(docs: pa.Table, known: pa.Table) -> pa.Table:
         words = UnitWords(docs, window)
         before = np.frombuffer(b"".join(known.column("known").to_pylist()), np.uint64)
-        distinct, first, which, times = np.unique(words.keys, return_index=True, return_inverse=True, return_counts=True)
+        distinct, first, times = np.unique(words.keys, return_index=True, return_counts=True)
         told = np.isin(distinct, before)
+        recurs = told | (times > 1)
         covered = np.zeros(len(words.hashes) + 1, dtype=np.int64)
-        if (told | (times > 1)).any():
-            found = _locate(words, np.sort(first[told | (times > 1)]))
-            later = words.starts[found[told[which[found]] | (first[which[found]] != found)]]
+        if recurs.any():
+            later = _later_windows(words, first[recurs], told[recurs])
             np.add.at(covered, later, 1)
             np.add.at(covered, later + window, -1)
         gone = np.cumsum(covered)[:-1] > 0
