@@ -24,6 +24,7 @@ MANTISSA_BITS = 10
 MISSED = 1 / 25_000   # share of pairs just similar enough that may have no band in common
 LOOSE = 0.5           # estimated similarity that keeps two documents in one comparison
 MARGIN = 0.1          # what two estimates may be off together
+SHARED_LEADERS = 8    # up to so many, all bands of a group choose alike
 MAX_LEADERS = 1024    # per band and round
 BLOCK_SHINGLES = 2_000_000  # shingles compared in one task
 
@@ -126,9 +127,9 @@ def _likely_links(classes: DataFrame, percent: int) -> DataFrame:
 
     Every member is compared with its band's leader. Who is close to it is done: anything
     similar to such a member is linked with the leader too. The others choose further leaders
-    among themselves, more in each round, until each was close to one or led. The first leaders
-    follow from the members alone, so a group of near copies has few in all its bands together;
-    later ones are drawn anew per band.
+    among themselves, more in each round, until each was close to one or led. In rounds of few
+    leaders these follow from the members alone, so a group of near copies has the same ones in
+    all its bands; later ones are drawn anew per band.
     """
     loose = max(0.0, min(LOOSE, percent / 100 - 0.3))
     close = loose + (1 - percent / 100) + MARGIN
@@ -146,7 +147,7 @@ def _likely_links(classes: DataFrame, percent: int) -> DataFrame:
 
     waiting, links, leaders = classes.select("vertex", F.explode("bands").alias("band")), None, 1
     while True:
-        order = F.xxhash64("vertex", "band", F.lit(leaders)) if leaders > 1 else F.xxhash64("vertex")
+        order = F.xxhash64("vertex", F.lit(leaders), *["band"] * (leaders > SHARED_LEADERS))
         slot = F.pmod(order, F.lit(leaders)) if leaders > 1 else F.lit(0)
         led = (waiting.groupBy("band", slot.alias("slot")).agg(F.min(F.struct(order, "vertex")).alias("least"), F.count("*").alias("n"))
                .groupBy("band").agg(F.collect_list("least.vertex").alias("leaders"), F.sum("n").alias("members"))

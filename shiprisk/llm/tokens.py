@@ -18,7 +18,7 @@ _LETTERS, _SIGNS = "A-Za-zÀ-ÖØ-öø-ɏ", "!-&(-/:-@\\[-`{-~"
 _SIMPLE = re.compile(f"[\n0-9{_LETTERS}{_SIGNS}]+")
 _STRETCHES = re.compile(f"[{_LETTERS}]+|[0-9]+|[{_SIGNS}]+|\n+(?!\\S)|\n+")
 
-MAX_CACHED_WORDS = 200_000
+MAX_CACHED_WORDS = 300_000
 
 
 def _byte_characters() -> str:
