@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiprisk.functions.geo import haversine_km, place_key
 from shiprisk.functions.geocode import parse_reply
 from shiprisk.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join
-from shiprisk.session import shared_root
+from shiprisk.session import path_exists, shared_root
 
 PLACE_PARTS = ("order_city", "order_state", "order_country")
 
@@ -102,23 +102,21 @@ def unresolved_places(lookup: DataFrame, replies: DataFrame) -> DataFrame:
                       "last_status")
 
 
-def merge_replies(replies: DataFrame, batch: Column, path: str) -> DataFrame:
+def merge_replies(replies: DataFrame, path: str) -> DataFrame:
     """Merge replies into the place lookup kept under ``path`` and return the lookup.
 
-    ``batch`` names the arrival batch of each reply. The store holds one row per batch and
-    place, in a partition per batch that a replay of the whole batch overwrites, so merging
-    again changes nothing. Per place the newest success (by requested_at, then reply_id)
-    supplies the point; a failure never erases one. All of it is maxima and sums, so batch
-    boundaries do not change the lookup.
+    The store holds the parsed replies, each once: replies merged before are left out by their
+    id, and new ones are only ever added. So any split of the replies, merged in any order and
+    again after a failure, gives the same lookup. Per place the newest success (by requested_at,
+    then reply_id) supplies the point; a failure never erases one.
     """
+    spark, parsed = replies.sparkSession, parse_replies(replies)
+    stored = spark.read.schema(parsed.schema).parquet
+    new = parsed.join(stored(path).select("reply_id"), "reply_id", "left_anti") if path_exists(spark, path) else parsed
+    new.write.mode("append").parquet(path)
     success = F.when(F.col("lat").isNotNull(), F.struct("requested_at", "reply_id", "lat", "lon"))
-    merged = parse_replies(replies).withColumn("batch", batch).groupBy("batch", "place").agg(
-        F.max(success).alias("success"), F.max("requested_at").alias("last_attempt_at"),
-        F.count(F.lit(1)).alias("attempts"))
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
-    places = replies.sparkSession.read.schema(merged.schema).parquet(path).groupBy("place").agg(
-        F.max("success").alias("success"), F.max("last_attempt_at").alias("last_attempt_at"),
-        F.sum("attempts").alias("attempts"))
+    places = stored(path).groupBy("place").agg(
+        F.max(success).alias("success"), F.max("requested_at").alias("last_attempt_at"), F.count(F.lit(1)).alias("attempts"))
     return places.select("place", "success.lat", "success.lon", F.col("success.requested_at").alias("last_success_at"),
                          "last_attempt_at", "attempts")
 

@@ -161,12 +161,9 @@ FROM p GROUP BY place
 """
 
 
-def place_lookup_upsert(spark: SparkSession, base: str, batch_days: int = 7,
-                        out_dir: str | None = None) -> DataFrame:
-    """Merge the stored replies into the place lookup, in arrival batches of
-    ``batch_days`` days of requested_at that a rerun overwrites."""
-    batch = F.floor(F.unix_seconds("requested_at") / F.lit(86400 * batch_days))
-    return geo.merge_replies(_replies(spark, base), batch, out_dir or run_dir(spark, "place_lookup_upsert"))
+def place_lookup_upsert(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the stored replies into the place lookup; those merged before change nothing."""
+    return geo.merge_replies(_replies(spark, base), out_dir or run_dir(spark, "place_lookup_upsert"))
 
 
 def export_place_lookup_csv(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:

@@ -59,16 +59,16 @@ def test_merged_replies_do_not_depend_on_batches_or_replays(spark, tmp_out):
     replies, late = _replies(spark), F.col("reply_id") > 3
     def rows(lookup):
         return {tuple(r) for r in lookup.collect()}
-    one = rows(geo.merge_replies(replies, F.lit(0), f"{tmp_out}/one"))
-    assert one == rows(geo.merge_replies(replies, F.col("reply_id") % 3, f"{tmp_out}/three"))
-    for part in (~late, late, late, ~late):
-        replayed = geo.merge_replies(replies.where(part), late.cast("int"), f"{tmp_out}/replayed")
+    one = rows(geo.merge_replies(replies, f"{tmp_out}/one"))
+    # Parts that share days and places, in any order and some again.
+    for part in (~late, F.col("reply_id") % 2 == 0, late, late, F.lit(True)):
+        replayed = geo.merge_replies(replies.where(part), f"{tmp_out}/replayed")
     assert one == rows(replayed)
     places = {r[0]: r for r in one}
     # A later failure never erases a stored point.
     assert places["B, S, C"][1:3] == (2.0, 1.0) and places["B, S, C"][5] == 2
     assert places["D, S, C"][1] is None and places["D, S, C"][3] is None
-    assert geo.merge_replies(replies.limit(0), F.lit(0), f"{tmp_out}/none").count() == 0
+    assert geo.merge_replies(replies.limit(0), f"{tmp_out}/none").count() == 0
 
 
 def test_zip_join_independent_of_partitioning(spark):

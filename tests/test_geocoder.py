@@ -27,7 +27,7 @@ def test_only_new_places_are_fetched_and_merged(spark, tmp_out):
     assert sorted(r[0] for r in todo.collect()) == ["B, S, C", "X, S, C"]
     replies = with_reply_ids(fetch_replies(todo, fake_service, concurrency=5, partitions=2), 1000).persist()
     assert sorted(r["place"] for r in replies.collect()) == ["B, S, C", "X, S, C"]
-    merged = geo.merge_replies(replies, F.lit(0), tmp_out)
+    merged = geo.merge_replies(replies, tmp_out)
     got = {r["place"]: r["lat"] for r in merged.collect()}
     assert got == {"B, S, C": float(ord("B") % 90), "X, S, C": None}
     assert replies.where(F.col("http_status") == 503).count() == 1
