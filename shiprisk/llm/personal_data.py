@@ -14,6 +14,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiprisk.llm.common import free_name
 from shiprisk.sources.tables import read_table
 
 # Possessive quantifiers keep the patterns linear on very long runs of their characters.
@@ -23,7 +24,7 @@ CARD = r"[0-9](?:[\x20-]?[0-9]){15,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 IP_RANGE = rf"^{_PART}(?:\.{_PART}){{3}}$"
-IDENTIFIER = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,63}[0-9])[A-Za-z0-9_-]{9,64}+(?![A-Za-z0-9_-])"
+IDENTIFIER = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{9,}+"
 
 # Beginnings of widely used access keys, and words that announce an identifier.
 KEY_STARTS = r"^(?:AKIA|ASIA|AIza|ghp_|gho_|sk-|xoxb-|xoxp-|eyJ)"
@@ -154,11 +155,12 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     def labelled(kind: str, spans: Column) -> Column:
         return F.transform(spans, lambda x: F.struct(F.lit(kind).alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
 
+    rules = free_name("rules", docs)
     found = docs.drop("personal_data").withColumn(
-        "_rules", F.concat(*(labelled(kind, spans) for kind, spans in rule_spans(body).items())))
+        rules, F.concat(*(labelled(kind, spans) for kind, spans in rule_spans(body).items())))
     others = F.filter(matches(body, IDENTIFIER), lambda x: _code(traits(x)).isin(accepted) & ~F.exists(
-        "_rules", lambda r: (r["start"] < x["end"]) & (x["start"] < r["end"]))) if accepted else F.array().cast(SPAN)
-    return found.withColumn("personal_data", F.concat("_rules", labelled("identifier", others))).drop("_rules")
+        rules, lambda r: (r["start"] < x["end"]) & (x["start"] < r["end"]))) if accepted else F.array().cast(SPAN)
+    return found.withColumn("personal_data", F.concat(rules, labelled("identifier", others))).drop(rules)
 
 
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@ odd rows: nulls, empty and very long texts, repeated rows and ids, clashing colu
 
 import os
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -175,6 +176,52 @@ def test_mix_passes_over_what_does_not_fit(spark, seed):
     assert 0 <= gap < min(r["size"] for r in got if not r.copies)
 
 
+def test_mix_takes_documents_as_often_as_their_odds_say(spark):
+    docs = spark.range(6000).selectExpr("id as doc_id", "'two words' as text", "'a' as source", "if(id % 2 = 0, 4.0, 1.0) as likely")
+    got = mixing.mix_sources(docs, weights=(1,), share=0.5, odds=F.col("likely"))
+    likely, other = (r[1] for r in got.groupBy("likely").agg(F.avg("copies")).orderBy(F.desc("likely")).collect())
+    assert likely + other == pytest.approx(1, abs=0.001)
+    assert likely / (1 - likely) / (other / (1 - other)) == pytest.approx(4, rel=0.15)
+    odd = docs.withColumn("likely", F.expr("element_at(array(null, 0.0, -1.0, double('nan'), double('inf')), int(doc_id % 5) + 1)"))
+    plain = mixing.mix_sources(docs, weights=(1,), share=0.5).filter("copies = 1").select("doc_id")
+    assert mixing.mix_sources(odd, weights=(1,), share=0.5, odds=F.col("likely")).filter("copies = 1").select("doc_id").exceptAll(plain).isEmpty()
+
+
+def _valid_card(number):
+    digits = [int(d) for d in reversed(number)]
+    return 16 <= len(digits) <= 19 and (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+
+
+def test_personal_data_against_plain_matching(spark):
+    # Made-up addresses and numbers; the card numbers are public test numbers.
+    parts = ["4111 1111 1111 1111", "5555-5555-5555-4444", "4111111111111112", "a.b@c.example", "x@y", "@", "10.0.0.255", "1.2.3.256",
+             "1.2.3.4.5.6.7.8", "+1 (555) 010-9999", "+12", "+49 30 123456", " ", ", ", "é", "\n", "𝒳", "word", ".", "-", "7"]
+    rng = random.Random(3)
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(14))) for _ in range(400)]
+    digits = lambda m: re.sub("[^0-9]", "", m)
+    rules = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+             "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m.split("."))),
+             "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: _valid_card(digits(m))),
+             "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(digits(m)) <= 15)}
+    want = {i: [(kind, m.start(), m.end()) for kind, (pattern, right) in rules.items() for m in re.finditer(pattern, t) if right(m[0])]
+            for i, t in enumerate(texts)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumns({"rules": F.lit(1), "kind": F.lit(2)})
+    found = personal_data.find_personal_data(docs)
+    assert found.columns == [*docs.columns, "personal_data"]
+    assert {r.doc_id: [tuple(s) for s in r.personal_data if s.kind != "identifier"] for r in found.collect()} == want
+    assert {kind for spans in want.values() for kind, *_ in spans} == set(rules)
+
+
+def test_identifiers_of_any_length(spark):
+    # Made-up access keys, some longer than a line.
+    keys = ["".join(random.Random(i).choices("ABCDEFGHJKLMNPQRSTUVWXYZ0123456789", k=20 + i % 5 * 60)) for i in range(200)]
+    texts = [f"the secret AKIA{k} is set" for k in keys] + [f"plain version-{i}-of-words stays" for i in range(400)]
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    got = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.personal_data if s.kind == "identifier"] for r in found.collect()}
+    assert all(got[i] == [f"AKIA{k}"] for i, k in enumerate(keys))
+    assert not any(got[i] for i in range(200, 600))
+
+
 def test_personal_data_by_rule(spark):
     # Made-up addresses and numbers; the card number is a public test number.
     text = "é a.b@c.example, 10.0.0.255 or 1.2.3.256; 4111 1111 1111 1111 4111111111111112 +1 (555) 010-9999 +12"
