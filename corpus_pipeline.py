@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shiprisk.llm.common import store
 from shiprisk.llm.lines import drop_common_lines
-from shiprisk.llm.mixing import mix_sources
+from shiprisk.llm.mixing import length_odds, mix_sources
 from shiprisk.llm.near_duplicates import near_duplicates
 from shiprisk.llm.packing import pack_documents
 from shiprisk.llm.toxicity import find_toxic_passages, fit_toxicity, in_training
@@ -44,9 +44,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as its source's target weight calls for."""
+    """Each document as often as its source's target weight calls for; longer ones have better odds."""
     copies = F.array_repeat(F.struct(*docs.columns), F.col("copies").cast("int"))
-    return mix_sources(docs).select(F.explode(copies).alias("document")).select("document.*")
+    return mix_sources(docs, odds=length_odds()).select(F.explode(copies).alias("document")).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
