@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiprisk.operators.joins import checked_broadcast
+
 # Feature columns in vector order, and the label.
 FEATURES = ["days_scheduled", "category_id", "quantity", "mode_index", "distance_km"]
 NUMERIC_INPUTS = ["days_scheduled", "category_id", "quantity", "distance_km"]
@@ -59,8 +61,8 @@ def training_rows(enriched: DataFrame) -> DataFrame:
     frequency order and the zero fill applied to the features."""
     base = training_columns(enriched)
     index = mode_index_table(base).select("shipping_mode", "mode_index")
-    # One row per distinct mode: a bounded broadcast.
-    out = base.join(F.broadcast(index), "shipping_mode", "left")
+    # One row per distinct mode text: few, unless the column is full of misspelt ones.
+    out = base.join(checked_broadcast(index), "shipping_mode", "left")
     out = fill_features(out).withColumn("mode_index", F.coalesce("mode_index", F.lit(0.0)))
     return out.select("order_item_id", "days_scheduled", "category_id", "quantity",
                       "shipping_mode", "mode_index", "distance_km", LABEL)
