@@ -63,6 +63,12 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def by_shuffle(df: DataFrame) -> DataFrame:
+    """Mark a table that grows with the documents, so that a join with it shuffles. Stored links
+    are small as files but many times larger as a broadcast, which Spark's driver has to build."""
+    return df.hint("merge")
+
+
 def free_name(name: str, df: DataFrame) -> str:
     """``name``, made longer until no column of ``df`` has it."""
     while name in df.columns:

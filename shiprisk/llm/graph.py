@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiprisk.llm.common import store
+from shiprisk.llm.common import by_shuffle, store
 
 
 def _to_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
@@ -17,7 +17,7 @@ def _to_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
     else:
         near = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     lowest = near.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-    moved = near.join(lowest, "a")
+    moved = near.join(by_shuffle(lowest), "a")
     if larger_only:
         moved = moved.filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
     else:

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiprisk.llm.common import WordHashes, mix, slices, store, text_bytes
+from shiprisk.llm.common import WordHashes, by_shuffle, mix, slices, store, text_bytes
 from shiprisk.llm.graph import components
 from shiprisk.sources.tables import read_table
 
@@ -127,9 +127,9 @@ def _likely_links(classes: DataFrame, percent: int) -> DataFrame:
 
     Every member is compared with its band's leader. Who is close to it is done: anything
     similar to such a member is linked with the leader too. The others choose further leaders
-    among themselves, more in each round, until each was close to one or led. In rounds of few
-    leaders these follow from the members alone, so a group of near copies has the same ones in
-    all its bands; later ones are drawn anew per band.
+    among themselves, more in each round, until each was close to one or led, or all that are
+    left hang together. In rounds of few leaders these follow from the members alone, so a group
+    of near copies has the same ones in all its bands; later ones are drawn anew per band.
     """
     loose = max(0.0, min(LOOSE, percent / 100 - 0.3))
     close = loose + (1 - percent / 100) + MARGIN
@@ -145,26 +145,50 @@ def _likely_links(classes: DataFrame, percent: int) -> DataFrame:
                     [b.column("vertex"), b.column("leader"), pa.array(near >= loose), pa.array(near >= close), b.column("bands")],
                     names=["a", "b", "near", "done", "bands"])
 
-    waiting, links, leaders = classes.select("vertex", F.explode("bands").alias("band")), None, 1
+    waiting = classes.select("vertex", F.explode("bands").alias("band"), F.lit(None).cast("long").alias("side"),
+                             F.lit(False).alias("inside"))
+    links, leaders = None, 1
     while True:
         order = F.xxhash64("vertex", F.lit(leaders), *["band"] * (leaders > SHARED_LEADERS))
         slot = F.pmod(order, F.lit(leaders)) if leaders > 1 else F.lit(0)
-        led = (waiting.groupBy("band", slot.alias("slot")).agg(F.min(F.struct(order, "vertex")).alias("least"), F.count("*").alias("n"))
+        led = (waiting.groupBy("band", slot.alias("slot"))
+               .agg(F.min(F.when(~F.col("inside"), F.struct(order, "vertex"))).alias("least"), F.count("*").alias("n"))
                .groupBy("band").agg(F.collect_list("least.vertex").alias("leaders"), F.sum("n").alias("members"))
                .filter("members > 1").select("band", "leaders"))
-        pairs = (waiting.join(led, "band")
+        pairs = (waiting.join(by_shuffle(led), "band")
                  .select("vertex", F.explode("leaders").alias("leader"),
-                         F.when(~F.array_contains("leaders", F.col("vertex")), F.col("band")).alias("band"))
+                         F.when(~F.array_contains("leaders", F.col("vertex")), F.struct("band", "side")).alias("band"))
                  .filter("vertex <> leader").groupBy("vertex", "leader").agg(F.collect_list("band").alias("bands")))
-        both = pairs.join(own, "vertex").join(own.toDF("leader", "leader_shingles", "leader_registers"), "leader")
-        found = store(both.mapInArrow(estimate, "a long, b long, near boolean, done boolean, bands array<long>"), "likely-links")
+        both = (pairs.join(by_shuffle(own), "vertex")
+                .join(by_shuffle(own.toDF("leader", "leader_shingles", "leader_registers")), "leader"))
+        found = store(both.mapInArrow(estimate, "a long, b long, near boolean, done boolean, "
+                                                "bands array<struct<band: long, side: long>>"), "likely-links")
         near = found.filter("near").select("a", "b")
         links = near if links is None else links.unionAll(near)
-        waiting = (found.select(F.col("a").alias("vertex"), "done", F.explode("bands").alias("band"))
-                   .groupBy("vertex", "band").agg(F.max("done").alias("done")).filter("not done").select("vertex", "band"))
+        waiting = store(_still_waiting(found), "waiting")
         if waiting.isEmpty():
             return links
-        waiting, leaders = store(waiting, "waiting"), min(8 * leaders, MAX_LEADERS)
+        leaders = min(8 * leaders, MAX_LEADERS)
+
+
+def _still_waiting(found: DataFrame) -> DataFrame:
+    """Members of bands that may have links not found yet.
+
+    Members near the same leader are on one side: they hang together already. A band with one
+    side is done; in others the members of the largest side are ``inside`` and need not lead,
+    as each of them meets all leaders from outside.
+    """
+    members = (found.select(F.col("a").alias("vertex"), "done", F.when(F.col("near"), F.col("b")).alias("leader"),
+                            F.explode("bands").alias("at"))
+               .groupBy("vertex", F.col("at.band").alias("band"))
+               .agg(F.max("done").alias("done"), F.coalesce(F.max("at.side"), F.min("leader")).alias("side"))
+               .filter("not done").select("vertex", "band", "side"))
+    largest = (members.groupBy("band", "side").agg(F.count("*").alias("n")).groupBy("band")
+               .agg(F.max_by("side", F.when(F.col("side").isNotNull(), F.struct("n", "side"))).alias("main"),
+                    F.sum("n").alias("members"), F.count("*").alias("sides"))
+               .filter("members > 1 and (sides > 1 or main is null)").select("band", "main"))
+    return members.join(by_shuffle(largest), "band").select(
+        "vertex", "band", "side", F.coalesce(F.col("side") == F.col("main"), F.lit(False)).alias("inside"))
 
 
 def linked_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -210,12 +234,12 @@ def _links(docs: DataFrame, classes: DataFrame, words: int, percent: int, block_
     """Confirmed links. A cluster too large for one task is compared in blocks first; then
     whatever is outside its largest component meets every block."""
     clusters = components(_likely_links(classes, percent))
-    members = clusters.join(classes.select("vertex", "n_shingles", "sample_id"), "vertex")
+    members = clusters.join(by_shuffle(classes.select("vertex", "n_shingles", "sample_id")), "vertex")
     blocks = members.groupBy("root").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("blocks"))
-    members = (members.join(blocks, "root")
+    members = (members.join(by_shuffle(blocks), "root")
                .select("vertex", "sample_id", F.col("root").alias("cluster"), "blocks",
                        F.pmod(F.xxhash64("vertex"), "blocks").alias("block")))
-    texts = docs.join(members, F.col("doc_id").eqNullSafe(F.col("sample_id"))).select(
+    texts = docs.join(by_shuffle(members), F.col("doc_id").eqNullSafe(F.col("sample_id"))).select(
         "text", "vertex", "cluster", "blocks", "block")
 
     def full_sets(batches):
@@ -232,12 +256,12 @@ def _links(docs: DataFrame, classes: DataFrame, words: int, percent: int, block_
     large = sets.filter("blocks > 1")
     if large.isEmpty():
         return links
-    parts = (large.select("vertex", "cluster").distinct().join(components(links), "vertex", "left")
+    parts = (large.select("vertex", "cluster").distinct().join(by_shuffle(components(links)), "vertex", "left")
              .withColumn("root", F.coalesce("root", "vertex")))
     sizes = parts.groupBy("cluster", "root").count()
     core = sizes.groupBy("cluster").agg(F.max_by("root", F.struct("count", "root")).alias("core"))
     outside = parts.join(core, "cluster").filter("root <> core").select("vertex", "cluster")
-    others = large.join(outside, ["vertex", "cluster"], "left_semi").withColumn("part", F.col("block"))
+    others = large.join(by_shuffle(outside), ["vertex", "cluster"], "left_semi").withColumn("part", F.col("block"))
     held = large.join(others.select("cluster", "part").distinct(), "cluster")
     again = held.unionByName(others.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
     return links.unionAll(_confirmed(again, percent))
@@ -260,11 +284,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
         F.first("registers").alias("registers"), F.first("bands").alias("bands"))
     classes = store(classes, "distinct-sets")
     linked = components(_links(slim, classes, words, percent, block_shingles))
-    lowest = linked.join(classes.select("vertex", "sample_id"), "vertex").groupBy("root").agg(
+    lowest = linked.join(by_shuffle(classes.select("vertex", "sample_id")), "vertex").groupBy("root").agg(
         F.min("sample_id").alias("component_id"))
-    per_class = (classes.select("vertex", "sample_id").join(linked, "vertex", "left").join(lowest, "root", "left")
+    per_class = (classes.select("vertex", "sample_id").join(by_shuffle(linked), "vertex", "left").join(by_shuffle(lowest), "root", "left")
                  .select("vertex", F.coalesce("component_id", "sample_id").alias("component_id")))
-    return (signed.select("doc_id", "n_shingles", "vertex").join(per_class, "vertex", "left")
+    return (signed.select("doc_id", "n_shingles", "vertex").join(by_shuffle(per_class), "vertex", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 

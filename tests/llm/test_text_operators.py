@@ -138,6 +138,30 @@ def test_near_copies_meet_among_longer_texts_that_quote_them(spark):
     assert [tuple(r) for r in got.filter("component_id <> doc_id").select("doc_id", "component_id").collect()] == [(1, 0)]
 
 
+def test_growing_tables_are_not_broadcast(spark):
+    from shiprisk.llm.graph import _to_smallest
+    links = spark.createDataFrame([(1, 2), (2, 3)], "a long, b long")
+    assert "Broadcast" not in _to_smallest(links, True)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_group_of_near_copies_meets_few_leaders(spark, monkeypatch):
+    """Texts that all share 70% with the first leader hang together after one round."""
+    common = " ".join(f"w{i}" for i in range(400))
+    rows = [(i, common + " " + " ".join(f"o{i}x{j}" for j in range(80))) for i in range(150)]
+    compared, store = [], near_duplicates.store
+
+    def counted(df, name):
+        out = store(df, name)
+        if name == "likely-links":
+            compared.append(out.count())
+        return out
+
+    monkeypatch.setattr(near_duplicates, "store", counted)
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=3, percent=70).collect()
+    assert len(got) == 150 and {r["component_id"] for r in got} == {0}
+    assert len(compared) == 1
+
+
 def test_near_duplicates_are_found_at_low_similarity(spark):
     rng = random.Random(12)
     words = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
