@@ -114,3 +114,12 @@ def test_split_helpers(spark):
     assert sorted(r[0] for r in b.collect()) == sorted(r[0] for r in b2.collect())
     r1, r2 = split_train_test(df, seed=1)
     assert r1.count() + r2.count() == 2000
+
+
+def test_rows_in_one_partition_are_spread_before_a_fit(spark):
+    rows = spark.range(5000).select("id", (F.col("id") % 7).cast("string").alias("x")).coalesce(1)
+    spread = forest.spread_rows(rows, rows_per_task=500)
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 5000 and max(sizes) <= 600
+    assert sorted(r.id for r in spread.collect()) == list(range(5000))
+    assert forest.spread_rows(rows, rows_per_task=5000) is rows
