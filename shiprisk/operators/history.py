@@ -19,15 +19,17 @@ def merge_exports(exports: DataFrame, path: str, key: str = "order_item_id", day
     history holds already counts, then the smallest.
     """
     columns = [c for c in exports.columns if c != day]
-    as_state = F.struct(*[c for c in columns if c != key]).alias("state")
-    found = exports.select(key, F.col(day).alias("valid_from"), F.lit(1).alias("is_new"), as_state)
+    values = [c for c in columns if c != key]
+    # Stored states are only compared, so a 128-bit digest stands for them. Hashes pass over NULL: it is told apart by flags.
+    digest = F.struct(*[F.xxhash64(F.lit(seed), *values, *[F.isnull(c) for c in values]) for seed in (1, 2)]).alias("digest")
+    found = exports.select(key, F.col(day).alias("valid_from"), F.lit(1).alias("is_new"), digest, F.struct(*values).alias("state"))
     if path_exists(exports.sparkSession, path):
-        stored = exports.sparkSession.read.parquet(path).join(exports.select(key).distinct(), key, "left_semi")
-        found = found.unionByName(stored.select(key, "valid_from", F.lit(0).alias("is_new"), as_state))
+        stored = exports.sparkSession.read.parquet(path).select(key, "valid_from", F.lit(0).alias("is_new"), digest)
+        found = found.unionByName(stored, allowMissingColumns=True)
     # Both steps look at an item's rows in the same order, so they share one shuffle and one sort.
     in_time = Window.partitionBy(key).orderBy("valid_from", "is_new", "state")
     once_a_day = found.withColumn("repeats", F.lag("valid_from").over(in_time).eqNullSafe(F.col("valid_from"))).where("NOT repeats")
-    changed = once_a_day.withColumn("same", F.lag("state").over(in_time).eqNullSafe(F.col("state"))).where("is_new = 1 AND NOT same")
+    changed = once_a_day.withColumn("same", F.lag("digest").over(in_time).eqNullSafe(F.col("digest"))).where("is_new = 1 AND NOT same")
     changed.select(key, "state.*", "valid_from").select(*columns, "valid_from").write.mode("append").parquet(path)
 
 

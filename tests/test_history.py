@@ -31,3 +31,13 @@ def test_any_batches_give_the_same_history(spark, tmp_out, step):
     starts = {(r.order_item_id, r.valid_from) for r in got}
     assert all(r.valid_to is None or (r.order_item_id, r.valid_to) in starts for r in got)
     assert sum(r.valid_to is None for r in got) == len(now)
+
+
+def test_stored_states_are_compared_by_digest(spark, tmp_out):
+    """A merge moves no whole stored row, and tells swapped NULLs apart."""
+    schema = "export_day date, order_item_id long, a string, b string"
+    path = f"{tmp_out}/history"
+    merge_exports(spark.createDataFrame([(dt.date(2026, 1, 1), 1, "x", None), (dt.date(2026, 1, 1), 2, "x", "y")], schema), path)
+    merge_exports(spark.createDataFrame([(dt.date(2026, 1, 2), 1, None, "x"), (dt.date(2026, 1, 2), 2, "x", "y")], schema), path)
+    got = sorted((r.order_item_id, r.valid_from.day, r.a, r.b) for r in read_history(spark, path).collect())
+    assert got == [(1, 1, "x", None), (1, 2, None, "x"), (2, 1, "x", "y")]
