@@ -34,25 +34,25 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_
 
     def cut(batches):
         seen, task = np.zeros(max_tokens + 1, dtype=np.int64), TaskContext.get().partitionId()
-        with token_encoder(shared.value) as encoder:
-            for batch in slices(batches, "text"):
-                rows, parts = [], []
-                for row, ids in enumerate(encoder.encode([t or "" for t in batch.column("text").to_pylist()])):
-                    ids += end
-                    total = len(ids) // 4
-                    edges = [0, *range(total % max_tokens or max_tokens, total + 1, max_tokens)]
-                    for n, (a, b) in enumerate(zip(edges, edges[1:], strict=False)):
-                        piece = ids[4 * a:4 * b]
-                        rows.append(row)
-                        parts.append((n, a, b - a, zlib.crc32(piece), task, int(seen[b - a]),
-                                      *([np.frombuffer(piece, dtype="<i4")] if with_ids else [])))
-                        seen[b - a] += 1
-                columns = list(zip(*parts, strict=True))
-                kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int32())]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(rows, pa.int32())),
-                     *(pa.array(c, k) for c, k in zip(columns, kinds, strict=False))],
-                    names=["doc_id", "piece", "start", "length", "ids_crc32", "task", "nth", *["ids"] * with_ids])
+        encoder = token_encoder(shared.value)
+        for batch in slices(batches, "text"):
+            rows, parts = [], []
+            for row, ids in enumerate(encoder.encode([t or "" for t in batch.column("text").to_pylist()])):
+                ids += end
+                total = len(ids) // 4
+                edges = [0, *range(total % max_tokens or max_tokens, total + 1, max_tokens)]
+                for n, (a, b) in enumerate(zip(edges, edges[1:], strict=False)):
+                    piece = ids[4 * a:4 * b]
+                    rows.append(row)
+                    parts.append((n, a, b - a, zlib.crc32(piece), task, int(seen[b - a]),
+                                  *([np.frombuffer(piece, dtype="<i4")] if with_ids else [])))
+                    seen[b - a] += 1
+            columns = list(zip(*parts, strict=True))
+            kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int32())]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(rows, pa.int32())),
+                 *(pa.array(c, k) for c, k in zip(columns, kinds, strict=False))],
+                names=["doc_id", "piece", "start", "length", "ids_crc32", "task", "nth", *["ids"] * with_ids])
 
     schema = (f"doc_id {key_type}, piece int, start long, length long, ids_crc32 long, task int, nth long"
               + ", ids array<int>" * with_ids)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiprisk.llm.common import slices
-from shiprisk.llm.tokens import token_encoder
+from shiprisk.llm.tokens import TEXT_BYTES, token_encoder
 from shiprisk.session import run_dir
 from shiprisk.sources.tables import read_table
 
@@ -54,7 +54,7 @@ def encode(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not fits.any():
             break
         np.copyto(selectors, selector, where=fits)
-    following, place, firsts = (at + COUNTS[selectors]).tolist(), 0, []
+    following, place, firsts = memoryview(at + COUNTS[selectors]), 0, []
     while place < len(ids):
         firsts.append(place)
         place = following[place]
@@ -108,29 +108,29 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
 
     def pack(batches):
         file, start = TaskContext.get().partitionId(), 0
-        with token_encoder(shared.value) as encoder:
-            for batch in slices(batches, "text"):
-                if not batch.num_rows:
-                    continue
-                texts = encoder.encode([t or "" for t in batch.column("text").to_pylist()])
-                sizes = np.array([len(t) // 4 + 1 for t in texts])
-                ids = np.frombuffer(b"".join(t + end for t in texts), dtype="<u4")
-                ends = np.cumsum(sizes)
-                blocks = -(-sizes // BLOCK)
-                # Of all blocks in the batch: the number within the document, and the end.
-                nth = np.arange(blocks.sum()) - np.repeat(np.cumsum(blocks) - blocks, blocks)
-                stops = np.minimum(np.repeat(ends - sizes, blocks) + (nth + 1) * BLOCK, np.repeat(ends, blocks))
-                words, firsts = encode(ids, stops)
-                own = np.searchsorted(firsts, ends - sizes)
-                edges = [*own, len(words)]
-                places = np.searchsorted(firsts, np.concatenate([[0], stops[:-1]])) - np.repeat(own, blocks)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.array(np.full(len(sizes), file, dtype=np.int32)),
-                     pa.array(start + ends - sizes), pa.array(sizes),
-                     pa.ListArray.from_arrays(pa.array(np.cumsum([0, *blocks]), pa.int32()), pa.array(places, pa.int32())),
-                     pa.array([words[a:b].astype("<u8").tobytes() for a, b in zip(edges, edges[1:])], pa.binary())],
-                    names=["doc_id", "file", "start", "n_tokens", "blocks", "words"])
-                start += int(ends[-1])
+        encoder = token_encoder(shared.value)
+        for batch in slices(batches, "text", TEXT_BYTES):
+            if not batch.num_rows:
+                continue
+            texts = encoder.encode([t or "" for t in batch.column("text").to_pylist()])
+            sizes = np.array([len(t) // 4 + 1 for t in texts])
+            ids = np.frombuffer(b"".join(t + end for t in texts), dtype="<u4")
+            ends = np.cumsum(sizes)
+            blocks = -(-sizes // BLOCK)
+            # Of all blocks in the batch: the number within the document, and the end.
+            nth = np.arange(blocks.sum()) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+            stops = np.minimum(np.repeat(ends - sizes, blocks) + (nth + 1) * BLOCK, np.repeat(ends, blocks))
+            words, firsts = encode(ids, stops)
+            own = np.searchsorted(firsts, ends - sizes)
+            edges = [*own, len(words)]
+            places = np.searchsorted(firsts, np.concatenate([[0], stops[:-1]])) - np.repeat(own, blocks)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(np.full(len(sizes), file, dtype=np.int32)),
+                 pa.array(start + ends - sizes), pa.array(sizes),
+                 pa.ListArray.from_arrays(pa.array(np.cumsum([0, *blocks]), pa.int32()), pa.array(places, pa.int32())),
+                 pa.array([words[a:b].astype("<u8").tobytes() for a, b in zip(edges, edges[1:])], pa.binary())],
+                names=["doc_id", "file", "start", "n_tokens", "blocks", "words"])
+            start += int(ends[-1])
 
     kind = source.schema["doc_id"].dataType.simpleString()
     source.mapInArrow(pack, f"doc_id {kind}, file int, start long, n_tokens long, blocks array<int>, words binary") \

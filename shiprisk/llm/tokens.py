@@ -5,8 +5,13 @@ from __future__ import annotations
 import os
 import re
 import struct
-from collections.abc import Iterator
-from contextlib import contextmanager
+from array import array
+from functools import lru_cache
+from operator import attrgetter
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # A space before a visible character always starts a new token, so text may be cut there.
 _ODD_SPACE = re.compile(r" (?!\S)")
@@ -15,10 +20,12 @@ _WORD_START = re.compile(r" (?=\S)")
 # Where the splitting rule of byte-level BPE is plain to see: stretches of Latin letters, digits,
 # punctuation and line ends. Text with anything else goes through the whole tokenizer.
 _LETTERS, _SIGNS = "A-Za-zÀ-ÖØ-öø-ɏ", "!-&(-/:-@\\[-`{-~"
-_SIMPLE = re.compile(f"[\n0-9{_LETTERS}{_SIGNS}]+")
-_STRETCHES = re.compile(f"[{_LETTERS}]+|[0-9]+|[{_SIGNS}]+|\n+(?!\\S)|\n+")
+_SIMPLE = re.compile(f" [\n0-9{_LETTERS}{_SIGNS}]+")
+_STRETCHES = re.compile(f" ?[{_LETTERS}]+| ?[0-9]+| ?[{_SIGNS}]+|\n+(?!\\S)|\n+")
+
+_ID = attrgetter("id")
 
-MAX_CACHED_WORDS = 300_000
+TEXT_BYTES = 8 << 20  # text to encode at once: words recur, and each is looked up once
 
 
 def _byte_characters() -> str:
@@ -29,12 +36,17 @@ def _byte_characters() -> str:
     return "".join(chr(b if b in shown else next(hidden)) for b in range(256))
 
 
-class TokenEncoder:
-    """Token ids as little-endian unsigned 32-bit bytes, equal to those of the tokenizer.
+def _binary(places: np.ndarray, data) -> pa.Array:
+    """Byte strings that lie side by side in ``data``, between ``places``."""
+    return pa.Array.from_buffers(pa.large_binary(), len(places) - 1, [None, pa.py_buffer(places.astype(np.int64)), pa.py_buffer(data)])
+
 
-    Words recur, so the ids of recent ones are kept. When the newest words fill their share,
-    they become the older share, and what was not used since is forgotten.
-    """
+def _places(strings: pa.Array) -> np.ndarray:
+    return np.frombuffer(strings.buffers()[1], dtype=np.int64)
+
+
+class TokenEncoder:
+    """Token ids as little-endian unsigned 32-bit bytes, equal to those of the tokenizer."""
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -44,66 +56,68 @@ class TokenEncoder:
         self.characters = _byte_characters()
         self.special = {t.content: struct.pack("<I", i) for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         self.special_pattern = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or "(?!)")
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-        self.stretches: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    def _tokens(self, characters: str) -> bytes:
-        tokens = self.model.tokenize(characters)
-        return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
-
-    def _stretch(self, text: str) -> bytes:
-        ids = self.stretches.get(text)
-        if ids is None:
-            if len(self.stretches) > MAX_CACHED_WORDS:
-                self.stretches.clear()
-            ids = self._tokens(text.encode().decode("latin-1").translate(self.characters))
-            self.stretches[text] = ids
-        return ids
-
-    def _word(self, word: str) -> bytes:
-        """Ids of a space and the word after it."""
-        if not _SIMPLE.fullmatch(word):
-            return self._whole(" " + word)
-        first, *more = _STRETCHES.findall(word)
-        ids = self.recent.get(first) if more else None
-        if ids is None:
-            written = first if first.isascii() else first.encode().decode("latin-1").translate(self.characters)
-            ids = self._tokens(self.characters[32] + written)
-        return ids + b"".join(map(self._stretch, more)) if more else ids
+    def _simple(self, words: list[str]) -> pa.Array:
+        """Ids of words of simple characters, each with the space before it."""
+        stretches = pa.array(_STRETCHES.findall("".join(words)), pa.large_string())
+        starts = np.flatnonzero(pc.starts_with(stretches, " ").to_numpy(zero_copy_only=False))
+        coded = stretches.dictionary_encode()
+        written = "\0".join(coded.dictionary.to_numpy(zero_copy_only=False)).encode().decode("latin-1").translate(self.characters)
+        tokens, ends, tokenize = array("I"), array("q", [0]), self.model.tokenize
+        for characters in written.split(self.characters[0]) if words else []:
+            tokens.extend(map(_ID, tokenize(characters)))
+            ends.append(len(tokens))
+        ids = _binary(4 * np.array(ends), np.array(tokens, dtype="<u4")).take(coded.indices)
+        del stretches, written, tokens
+        return _binary(_places(ids)[np.append(starts, len(ids))], ids.buffers()[2] or b"")
+
+    def _words(self, words: list[str]) -> pa.Array:
+        """Ids of distinct words, each with the space before it."""
+        simple = np.fromiter(map(bool, map(_SIMPLE.fullmatch, words)), dtype=bool, count=len(words))
+        if simple.all():
+            return self._simple(words)
+        order = np.argsort(~simple, kind="stable")
+        others = [self._whole(words[i]) for i in order[simple.sum():]]
+        known = self._simple([words[i] for i in order[:simple.sum()]])
+        return pa.concat_arrays([known, pa.array(others, pa.large_binary())]).take(pa.array(np.argsort(order)))
 
     def _plain(self, texts: list[str]) -> list[bytes]:
-        split = [_WORD_START.split(t) if _ODD_SPACE.search(t) else t.split(" ") for t in texts]
-        if len(self.recent) > MAX_CACHED_WORDS:
-            self.older, self.recent = self.recent, {}
-        known, older = self.recent, self.older
-        for word in {w for words in split for w in words[1:]}.difference(known):
-            known[word] = older.get(word) or self._word(word)
-        look = known.__getitem__
-        return [self._whole(words[0]) + b"".join(map(look, words[1:])) for words in split]
+        if any(map(_ODD_SPACE.search, texts)):
+            split = pa.array([_WORD_START.split(t) for t in texts], pa.large_list(pa.large_string()))
+        else:
+            split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        words, bounds = split.flatten(), split.offsets.to_numpy()
+        # The first word of a text has no space before it.
+        later = np.ones(len(words), dtype=bool)
+        later[bounds[:-1]] = False
+        firsts = list(map(self._whole, words.take(pa.array(bounds[:-1])).to_pylist()))
+        coded = words.filter(pa.array(later)).dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        del split, words, later
+        ids = self._words([f" {w}" for w in distinct]).take(coded.indices)
+        # One text's words lie side by side, and so do their ids.
+        edges = _places(ids)[bounds - np.arange(len(bounds))].tolist()
+        joined = memoryview(ids.buffers()[2] or b"")
+        return [first + joined[a:b] for first, a, b in zip(firsts, edges, edges[1:])]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text. A special token written in a text is that token, as the tokenizer
         reads it."""
         if not any(map(self.special_pattern.search, texts)):
             return self._plain(texts)
-        out = []
+        parts = [self.special_pattern.split(t) for t in texts]
+        plain, out = iter(self._plain([p for own in parts for p in own])), []
         for text in texts:
             named = map(self.special.__getitem__, self.special_pattern.findall(text))
-            first, *more = self._plain(self.special_pattern.split(text))
-            out.append(first + b"".join(s + p for s, p in zip(named, more, strict=True)))
+            out.append(next(plain) + b"".join([s + next(plain) for s in named]))
         return out
 
 
-@contextmanager
-def token_encoder(tokenizer_json: str) -> Iterator[TokenEncoder]:
-    """An encoder for one task. Python workers outlive their tasks, so its memory is freed here."""
-    encoder = TokenEncoder(tokenizer_json)
-    try:
-        yield encoder
-    finally:
-        vars(encoder).clear()
+@lru_cache(maxsize=1)
+def token_encoder(tokenizer_json: str) -> TokenEncoder:
+    """The encoder of a tokenizer file; Python workers outlive their tasks and read it once."""
+    return TokenEncoder(tokenizer_json)

@@ -53,6 +53,21 @@ def test_encoder_equals_tokenizer():
         assert encoder.encode(texts) == [np.array(w.ids, "<u4").tobytes() for w in want]
 
 
+def test_encoder_looks_up_each_stretch_once():
+    with open(TOKENIZER, encoding="utf-8") as f:
+        encoder = TokenEncoder(f.read())
+    model, looked_up = encoder.model, []
+
+    class Counting:
+        def tokenize(self, characters):
+            looked_up.append(characters)
+            return model.tokenize(characters)
+
+    encoder.model = Counting()
+    encoder.encode(["x late, late. late! early", "y late; late? early."])
+    assert len(looked_up) == len(set(looked_up))
+
+
 def test_words_hold_any_ids():
     rng = np.random.default_rng(0)
     ids = np.concatenate([rng.integers(0, 2**b, 500) for b in (1, 2, 7, 15, 16, 30, 32, 1, 32)]).astype(np.uint32)
