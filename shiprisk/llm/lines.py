@@ -130,26 +130,35 @@ def _build_index(table: pa.Table) -> pa.Table:
                      "counts": pa.array([index.counts.tobytes()], pa.binary())})
 
 
-def _common_lines(min_docs: int, kind: str):
+def _index_first(blocks: DataFrame) -> DataFrame:
+    """Blocks by hash range, each range's index in a row of its own before them. Joined to the
+    blocks, an index would be copied for each, which grows with the square of the documents."""
+    index = blocks.select("shard", "keys", "n_docs").groupBy("shard").applyInArrow(
+        _build_index, "shard int, sizes binary, bits binary, prints binary, counts binary")
+    return (blocks.unionByName(index, allowMissingColumns=True).repartition("shard")
+            .sortWithinPartitions("shard", F.col("sizes").isNull()))
+
+
+def _common_lines(min_docs: int):
     """Look every block's keys up in its range's index: documents with the common keys they hold."""
     def probe(batches):
-        shard, index = None, None
+        index = None
         for batch in batches:
-            for row in batch.to_pylist():
-                if row["shard"] != shard:
-                    shard = row["shard"]
+            holders = batch.column("holders")
+            for i, row in enumerate(batch.select([c for c in batch.schema.names if c != "holders"]).to_pylist()):
+                if row["sizes"] is not None:
                     index = LineIndex(*(np.frombuffer(row[c], dtype=t) for c, t in (
                         ("sizes", np.int64), ("bits", np.uint8), ("prints", np.uint16), ("counts", np.uint32))))
+                    continue
                 keys = np.frombuffer(row["keys"], dtype=np.uint64)
                 uses = np.frombuffer(row["n_docs"], dtype="<u4")
                 common = np.repeat(index.documents(keys) >= min_docs, uses)
                 if common.any():
                     held = np.flatnonzero(common)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([row["holders"][i] for i in held.tolist()], pa_kind),
-                         pa.array(np.repeat(keys, uses)[held].view(np.int64))], names=["holder", "key"])
+                        [holders[i].values.take(pa.array(held)), pa.array(np.repeat(keys, uses)[held].view(np.int64))],
+                        names=["holder", "key"])
 
-    pa_kind = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[kind]
     return probe
 
 
@@ -167,9 +176,7 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, k
     kind = slim.schema["doc_id"].dataType.simpleString()
     holder, found = free_name("holder", docs), free_name("common_keys", docs)
     blocks = store(_fingerprint_blocks(slim, shard_count(docs.sparkSession), min_chars), "line-blocks")
-    index = blocks.select("shard", "keys", "n_docs").groupBy("shard").applyInArrow(
-        _build_index, "shard int, sizes binary, bits binary, prints binary, counts binary")
-    common = (blocks.join(index, "shard").mapInArrow(_common_lines(min_docs, kind), f"holder {kind}, key long")
+    common = (_index_first(blocks).mapInArrow(_common_lines(min_docs), f"holder {kind}, key long")
               .groupBy(F.col("holder").alias(holder)).agg(F.collect_set("key").alias(found)))
 
     rest = [c for c in docs.columns if c not in (text, "n_lines", "n_dropped")]

@@ -83,6 +83,15 @@ def test_common_lines_go_everywhere(docs, rows):
     assert counts[b"menu"] >= 10
 
 
+def test_a_line_index_is_not_copied_for_every_block(docs):
+    blocks = lines._fingerprint_blocks(docs.repartition(6), 3, 1).localCheckpoint()
+    sent = lines._index_first(blocks).withColumn("at", F.monotonically_increasing_id())
+    per_range = sent.groupBy("shard").agg(F.count("sizes").alias("indexes"), F.count("keys").alias("blocks"),
+                                          F.min_by(F.col("sizes").isNotNull(), "at").alias("first")).collect()
+    assert len(per_range) == 3 and sum(r["blocks"] for r in per_range) == blocks.count() > 6
+    assert all(r["indexes"] == 1 and r["first"] for r in per_range)
+
+
 def test_line_index_is_minimal_and_knows_strangers():
     keys = np.random.default_rng(1).integers(0, 2**63, 5000).astype(np.uint64)
     index = lines.LineIndex.build(keys, np.arange(5000))
